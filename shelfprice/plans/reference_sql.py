@@ -1,0 +1,24 @@
+"""DuckDB SQL stating what the jobs return, used to test them.
+
+Each query runs over the source tables registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _read(name: str) -> str:
+    """SQL text of ``<name>.sql`` without its comment lines, ready to embed."""
+    lines = (_HERE / f"{name}.sql").read_text().splitlines()
+    return "\n".join(line for line in lines if not line.lstrip().startswith("--"))
+
+
+def usd_facts_sql() -> str:
+    return _read("usd_facts")
+
+
+def pricing_summary_sql() -> str:
+    return _read("pricing_summary").replace("{usd_facts}", usd_facts_sql())
