@@ -44,8 +44,6 @@ STAGING_DDL = {
 
 REJECT_COLUMNS = ["line_id", "feed", "file_name", "line_no", "arrived_at", "reason"]
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -53,13 +51,23 @@ def _trimmed(body: Column) -> Column:
     return F.regexp_replace(body, r"^\s+|\s+$", "")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def _kind(field: Column) -> Column:
+    """JSON kind of a parsed field, read from the first character of its JSON text.
 
-
-def _kind(v: Column, name: str) -> Column:
-    """Variant type name of a top-level field; NULL when the field is absent."""
-    return F.schema_of_variant(_field(v, name))
+    VOID (JSON null), STRING, BOOLEAN, ARRAY, OBJECT, INTEGER or NUMBER (a number with
+    a fraction or exponent); NULL when the field is absent.
+    """
+    js = F.to_json(field)
+    return (
+        F.when(js.isNull(), F.lit(None).cast("string"))
+        .when(js == "null", F.lit("VOID"))
+        .when(js.startswith('"'), F.lit("STRING"))
+        .when(js.startswith("t") | js.startswith("f"), F.lit("BOOLEAN"))
+        .when(js.startswith("["), F.lit("ARRAY"))
+        .when(js.startswith("{"), F.lit("OBJECT"))
+        .when(js.rlike("^-?[0-9]+$"), F.lit("INTEGER"))
+        .otherwise(F.lit("NUMBER"))
+    )
 
 
 def _is_absent_or_null(kind: Column) -> Column:
@@ -67,106 +75,131 @@ def _is_absent_or_null(kind: Column) -> Column:
 
 
 def _is_number(kind: Column) -> Column:
-    return F.greatest(*[kind.startswith(p) for p in _NUMBER_PREFIXES])
+    return kind.isin("INTEGER", "NUMBER")
+
+
+def _strings_or_nulls(field: Column) -> Column:
+    """True when an array field holds only strings and nulls."""
+    elements = F.variant_get(field, "$", "array<variant>")
+    return F.forall(elements, lambda e: F.is_variant_null(e) | F.to_json(e).startswith('"'))
 
 
 def _scalar_ok(kind: Column) -> Column:
     return _is_absent_or_null(kind) | (kind == "STRING") | _is_number(kind)
 
 
-def _scalar_text(v: Column, trimmed: Column, name: str, kind: Column) -> Column:
+def _as(field: Column, kind_name: str) -> Column:
+    return F.variant_get(field, "$", kind_name)
+
+
+def _scalar_text(field: Column, trimmed: Column, name: str, kind: Column) -> Column:
     """String value of a field; a number keeps the characters it was written with."""
-    as_string = F.variant_get(v, f"$.{name}", "string")
     written = F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same_number = written.try_cast("double") == F.variant_get(v, f"$.{name}", "double")
-    return F.when(_is_number(kind) & (written != "") & same_number, written).otherwise(as_string)
+    same_number = written.try_cast("double") == _as(field, "double")
+    return F.when(_is_number(kind) & (written != "") & same_number, written).otherwise(_as(field, "string"))
 
 
 def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
     """Parse one portal's lines into staging columns plus ``reason`` (NULL when accepted).
 
     The result keeps the line's metadata columns so that accepted rows and rejects can
-    both be taken from one parse.
+    both be taken from one parse.  Each line is parsed once into a VARIANT; the work is layered (variant, fields, types, reason, values) so that
+    every expression is computed once per line.
     """
-    body = _trimmed(F.col("body"))
-    v = F.col("_v")
+    columns = STAGING_COLUMNS[spec.name]
+    meta = ["line_id", "feed", "file_name", "line_no", "arrived_at"]
     trimmed = F.col("_body")
-    base = lines.filter(F.col("feed") == spec.name).select(
-        "line_id", "feed", "file_name", "line_no", "arrived_at",
-        body.alias("_body"),
-    ).withColumn("_v", F.try_parse_json("_body"))
+    v = F.col("_v")
 
-    columns = STAGING_COLUMNS[spec.name]
-    kinds = {name: _kind(v, name) for name, _ in columns}
-    is_empty = trimmed == ""
+    base = lines.filter(F.col("feed") == spec.name).select(
+        *meta, _trimmed(F.col("body")).alias("_body")
+    )
+    parsed = base.select(*meta, "_body", F.try_parse_json(trimmed).alias("_v"))
     one_object = (
         trimmed.startswith("{")
         & trimmed.endswith("}")
         & (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1)
-        & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+        & v.isNotNull()
+    )
+    fields = parsed.select(
+        *meta, "_body",
+        (trimmed == "").alias("_empty"),
+        F.coalesce(one_object, F.lit(False)).alias("_object"),
+        *[F.variant_get(v, f"$.{name}", "variant").alias(f"_x_{name}") for name, _ in columns],
+    )
+    typed = fields.select(
+        "*", *[_kind(F.col(f"_x_{name}")).alias(f"_k_{name}") for name, _ in columns]
     )
 
     checks = []
     values = []
     for name, kind_name in columns:
-        kind = kinds[name]
+        kind = F.col(f"_k_{name}")
+        field = F.col(f"_x_{name}")
         if name == "crawl_date" and spec.date_encoding == "date":
-            text = F.variant_get(v, "$.crawl_date", "string")
-            date = F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+            text = _as(field, "string")
+            date = F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
             checks.append(_is_absent_or_null(kind) | ((kind == "STRING") & date.isNotNull()))
-            values.append(date.alias(name))
+            values.append(date)
         elif name == "crawl_date":
-            checks.append(_is_absent_or_null(kind) | kind.isin(*_INTEGER_TYPES))
-            values.append(F.variant_get(v, "$.crawl_date", "bigint").alias(name))
+            checks.append(_is_absent_or_null(kind) | (kind == "INTEGER"))
+            values.append(_as(field, "bigint"))
         elif name == "sold_out":
             checks.append(_is_absent_or_null(kind) | (kind == "BOOLEAN"))
-            values.append(F.variant_get(v, "$.sold_out", "boolean").alias(name))
+            values.append(_as(field, "boolean"))
         elif name == "text" and spec.name == PORTAL_B.name:
-            is_list = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+            is_list = (kind == "ARRAY") & _strings_or_nulls(field)
             checks.append(_is_absent_or_null(kind) | (kind == "STRING") | is_list)
-            listed = flatten_description(F.variant_get(v, "$.text", "array<string>"))
-            values.append(
-                F.when(is_list, listed).otherwise(F.variant_get(v, "$.text", "string")).alias(name)
-            )
+            listed = flatten_description(_as(field, "array<string>"))
+            values.append(F.when(is_list, listed).otherwise(_as(field, "string")))
         else:
             checks.append(_scalar_ok(kind))
-            values.append(_scalar_text(v, trimmed, name, kind).alias(name))
+            values.append(_scalar_text(field, trimmed, name, kind))
 
     fields_ok = F.lit(True)
     for check in checks:
         fields_ok = fields_ok & F.coalesce(check, F.lit(False))
     reason = (
-        F.when(is_empty, F.lit("empty"))
-        .when(~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
-        .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("bad_value"))
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(~F.col("_object"), F.lit("malformed"))
+        .when(~fields_ok, F.lit("bad_value"))
     )
-    return base.select(
-        "line_id", "feed", "file_name", "line_no", "arrived_at",
-        reason.alias("reason"),
-        *[F.when(reason.isNull(), value).alias(name) for value, (name, _) in zip(values, columns)],
+    judged = typed.withColumn("reason", reason)
+    return judged.select(
+        *meta,
+        "reason",
+        *[
+            F.when(F.col("reason").isNull(), value).cast(kind_name).alias(name)
+            for value, (name, kind_name) in zip(values, columns)
+        ],
     )
 
 
+# Catalyst pushes a filter on ``reason`` through the projections above and would
+# re-evaluate the whole parse inside the filter.  Consumers therefore split parsed
+# lines after a barrier: a write partitioned by ``outcome`` (``land_feed``) or a
+# persisted frame (``accepted_rows`` / ``rejected_rows`` on a persisted parse).
+
+def outcome() -> Column:
+    return F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+
+
+def staging_names(spec: PortalSpec) -> list[str]:
+    return ["line_id"] + [name for name, _ in STAGING_COLUMNS[spec.name]]
+
+
 def accepted_rows(parsed: DataFrame, spec: PortalSpec) -> DataFrame:
     """Staging rows (line_id plus the portal's staging columns) of accepted lines."""
-    names = [name for name, _ in STAGING_COLUMNS[spec.name]]
-    return parsed.filter(F.col("reason").isNull()).select("line_id", *names)
+    return parsed.filter(F.col("reason").isNull()).select(*staging_names(spec))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def stage_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
-    """Accepted staging rows of one portal's raw lines."""
-    return accepted_rows(parse_feed(lines, spec), spec)
-
-
-def feed_rejects(lines: DataFrame) -> DataFrame:
-    """Rejected lines of both portals with the reason."""
-    return rejected_rows(parse_feed(lines, PORTAL_A)).unionByName(
-        rejected_rows(parse_feed(lines, PORTAL_B))
-    )
+def land_feed(lines: DataFrame, spec: PortalSpec, path: str, mode: str = "overwrite") -> None:
+    """Parse once and write every line, partitioned by outcome (accepted or rejected)."""
+    parse_feed(lines, spec).withColumn("outcome", outcome()).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def snapshot_day(spec: PortalSpec, crawl_date: Column) -> Column:
