@@ -28,9 +28,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
     return value
@@ -38,7 +38,12 @@ def _norm(value):
 
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in (tuple(r) if not isinstance(r, tuple) else r)) for r in rows]
-    return sorted(out, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))
+    def key(t):
+        return tuple(
+            (v is None, str(type(v)), round(v, 4) if isinstance(v, float) else (v if v is not None else 0)) for v in t
+        )
+
+    return sorted(out, key=key)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-6) -> None:
