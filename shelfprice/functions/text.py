@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,18 +24,24 @@ def discount_percent(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def _normal_form(value: str | None) -> str | None:
-    if value is None:
-        return None
-    folded = unicodedata.normalize("NFKC", value).casefold()
-    return " ".join(folded.split())
-
-
-@F.pandas_udf(StringType())
-def brand_normal_form(values: pd.Series) -> pd.Series:
+def brand_normal_form(values: Column) -> Column:
     """NFKC, full case folding, then white space trimmed and collapsed.
 
     Spark has no built-in NFKC normalisation or full case folding, so this is an
-    Arrow-batched pandas UDF; callers apply it to distinct spellings only.
+    Arrow-batched pandas UDF; callers apply it to distinct spellings only.  The
+    function is built here so that it is shipped to Python workers by value and
+    needs nothing from this package there.
     """
-    return values.map(_normal_form)
+
+    def normalise(batch: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value):
+            if value is None:
+                return None
+            folded = unicodedata.normalize("NFKC", value).casefold()
+            return " ".join(folded.split())
+
+        return batch.map(one)
+
+    return F.pandas_udf(normalise, StringType())(values)

@@ -47,11 +47,11 @@ REJECT_COLUMNS = ["line_id", "feed", "file_name", "line_no", "arrived_at", "reas
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _trimmed(body: Column) -> Column:
+def trimmed_body(body: Column) -> Column:
     return F.regexp_replace(body, r"^\s+|\s+$", "")
 
 
-def _kind(field: Column) -> Column:
+def json_kind(field: Column) -> Column:
     """JSON kind of a parsed field, read from the first character of its JSON text.
 
     VOID (JSON null), STRING, BOOLEAN, ARRAY, OBJECT, INTEGER or NUMBER (a number with
@@ -78,7 +78,7 @@ def _is_number(kind: Column) -> Column:
     return kind.isin("INTEGER", "NUMBER")
 
 
-def _strings_or_nulls(field: Column) -> Column:
+def strings_or_nulls(field: Column) -> Column:
     """True when an array field holds only strings and nulls."""
     elements = F.variant_get(field, "$", "array<variant>")
     return F.forall(elements, lambda e: F.is_variant_null(e) | F.to_json(e).startswith('"'))
@@ -99,6 +99,20 @@ def _scalar_text(field: Column, trimmed: Column, name: str, kind: Column) -> Col
     return F.when(_is_number(kind) & (written != "") & same_number, written).otherwise(_as(field, "string"))
 
 
+def is_one_object(trimmed: Column, parsed: Column) -> Column:
+    """True when trimmed text is exactly one complete JSON object.
+
+    The variant parser stops after the first value, so trailing text such as a
+    second object is caught by parsing the text as the only element of an array.
+    """
+    return (
+        trimmed.startswith("{")
+        & trimmed.endswith("}")
+        & (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1)
+        & parsed.isNotNull()
+    )
+
+
 def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
     """Parse one portal's lines into staging columns plus ``reason`` (NULL when accepted).
 
@@ -112,15 +126,10 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
     v = F.col("_v")
 
     base = lines.filter(F.col("feed") == spec.name).select(
-        *meta, _trimmed(F.col("body")).alias("_body")
+        *meta, trimmed_body(F.col("body")).alias("_body")
     )
     parsed = base.select(*meta, "_body", F.try_parse_json(trimmed).alias("_v"))
-    one_object = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1)
-        & v.isNotNull()
-    )
+    one_object = is_one_object(trimmed, v)
     fields = parsed.select(
         *meta, "_body",
         (trimmed == "").alias("_empty"),
@@ -128,7 +137,7 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
         *[F.variant_get(v, f"$.{name}", "variant").alias(f"_x_{name}") for name, _ in columns],
     )
     typed = fields.select(
-        "*", *[_kind(F.col(f"_x_{name}")).alias(f"_k_{name}") for name, _ in columns]
+        "*", *[json_kind(F.col(f"_x_{name}")).alias(f"_k_{name}") for name, _ in columns]
     )
 
     checks = []
@@ -148,7 +157,7 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
             checks.append(_is_absent_or_null(kind) | (kind == "BOOLEAN"))
             values.append(_as(field, "boolean"))
         elif name == "text" and spec.name == PORTAL_B.name:
-            is_list = (kind == "ARRAY") & _strings_or_nulls(field)
+            is_list = (kind == "ARRAY") & strings_or_nulls(field)
             checks.append(_is_absent_or_null(kind) | (kind == "STRING") | is_list)
             listed = flatten_description(_as(field, "array<string>"))
             values.append(F.when(is_list, listed).otherwise(_as(field, "string")))
