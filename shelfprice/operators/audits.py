@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import NUMBER_PATTERN, is_dollar_quote, strip_chars
 from shelfprice.functions.text import brand_normal_form
+from shelfprice.operators.dictionaries import checked_lookup
 from shelfprice.settings import LOCAL_CURRENCY, PortalSpec
 from shelfprice.sources.feed import is_one_object, json_kind, strings_or_nulls, trimmed_body
 from shelfprice.sources.tables import Dictionaries
@@ -14,7 +15,9 @@ from shelfprice.sources.tables import Dictionaries
 
 def _matches(frame: DataFrame, dictionary: DataFrame, spec: PortalSpec, column: str) -> DataFrame:
     """Add ``_in_<column>``: whether the raw value is a portal spelling of the dictionary."""
-    keys = dictionary.select(F.col(spec.dictionary_column).alias(f"_key_{column}")).distinct()
+    keys = checked_lookup(dictionary, spec.dictionary_column, label=f"{column} dictionary").select(
+        F.col(spec.dictionary_column).alias(f"_key_{column}")
+    )
     joined = frame.join(keys, frame[column] == keys[f"_key_{column}"], "left")
     return joined.withColumn(f"_in_{column}", F.col(f"_key_{column}").isNotNull()).drop(f"_key_{column}")
 

@@ -16,10 +16,6 @@ from shelfprice.sources.tables import Dictionaries
 DICTIONARY_COLUMNS = ("canonical", "portal_a_value", "portal_b_value")
 DICTIONARY_DDL = "canonical string, portal_a_value string, portal_b_value string"
 
-# Largest lookup that is shipped to every task instead of being shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 class DictionaryError(ValueError):
     """A dictionary has NULL or repeated keys."""
 
@@ -68,34 +64,30 @@ def key_violations(dictionaries: Dictionaries) -> DataFrame:
     )
 
 
-def validate(dictionaries: Dictionaries) -> dict[str, int]:
-    """Raise ``DictionaryError`` on any key violation; return each dictionary's size.
-
-    One small job computes both, so the sizes double as the proof that the lookups
-    are small enough to broadcast.
-    """
+def validate(dictionaries: Dictionaries) -> None:
+    """Raise ``DictionaryError`` if any dictionary column holds a NULL or a repeat."""
     problems = key_violations(dictionaries).limit(20).collect()
     if problems:
         listed = "; ".join(
             f"{r.dictionary}.{r.column_name}={r.value!r} {r.problem} x{r.occurrences}" for r in problems
         )
         raise DictionaryError(f"dictionary keys violated: {listed}")
-    sizes = {name: frame.count() for name, frame in dictionaries.items()}
-    return sizes
 
 
-def bounded_lookup(frame: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup whose row count is known to be within ``max_rows``.
+def checked_lookup(dictionary: DataFrame, key: str, value: str = "canonical", label: str = "dictionary") -> DataFrame:
+    """(key, value) pairs that fail the job if a key is repeated or a value missing.
 
-    Beyond the bound the frame is returned as is and the planner shuffles it.
+    The check is part of the lookup's own plan, so it costs no separate job and runs
+    before any row is joined.  The lookup carries no broadcast hint: the planner
+    broadcasts it only when its estimated size is under the broadcast threshold and
+    shuffles it otherwise.
     """
-    return F.broadcast(frame) if rows <= max_rows else frame
-
-
-def counted_lookup(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``frame`` only after a bounded count proves it small."""
-    rows = frame.limit(max_rows + 1).count()
-    return bounded_lookup(frame, rows, max_rows)
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(key))
+    ok = F.col(value).isNotNull() & (per_key == 1)
+    message = F.concat(F.lit(f"{label}: repeated key or missing value for "), F.coalesce(F.col(key), F.lit("NULL")))
+    return dictionary.select(
+        F.when(ok, F.col(key)).otherwise(F.raise_error(message)).alias(key), F.col(value)
+    )
 
 
 def stacked(dictionaries: Dictionaries) -> DataFrame:

@@ -24,6 +24,7 @@ from shelfprice.functions.prices import (
     strip_chars,
     whole_units,
 )
+from shelfprice.operators.dictionaries import checked_lookup
 from shelfprice.settings import PortalSpec
 from shelfprice.sources.feed import snapshot_day
 from shelfprice.sources.tables import Dictionaries
@@ -55,7 +56,8 @@ def eligible(listings: DataFrame, spec: PortalSpec) -> DataFrame:
 
 
 def _lookup(dictionary: DataFrame, spec: PortalSpec, name: str) -> DataFrame:
-    return dictionary.select(
+    checked = checked_lookup(dictionary, spec.dictionary_column, label=f"{name} dictionary")
+    return checked.select(
         F.col(spec.dictionary_column).alias(f"_{name}_key"),
         F.col("canonical").alias(f"_{name}_canonical"),
     )
@@ -64,8 +66,8 @@ def _lookup(dictionary: DataFrame, spec: PortalSpec, name: str) -> DataFrame:
 def conform(frame: DataFrame, dictionaries: Dictionaries, spec: PortalSpec, how: str | None = None) -> DataFrame:
     """Replace raw gender, category and brand by canonical names.
 
-    The dictionaries must already be validated and, when small, wrapped for
-    broadcast by the caller (see ``operators.dictionaries.bounded_lookup``).
+    Each lookup fails the job if a portal spelling is listed twice, which would
+    otherwise count a listing twice.
     """
     how = how or spec.dictionary_join
     out = frame

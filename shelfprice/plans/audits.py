@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import audits
-from shelfprice.operators.dictionaries import key_violations, validate
+from shelfprice.operators.dictionaries import key_violations
 from shelfprice.operators.distribution import heavy_hitters
-from shelfprice.plans.inputs import Dictionaries
-from shelfprice.operators.dictionaries import bounded_lookup
+from shelfprice.sources.tables import Dictionaries
 from shelfprice.settings import PORTAL_A, PORTAL_B
 from shelfprice.sources.feed import snapshot_day
 from shelfprice.sources.tables import read_dictionaries, read_feed_lines, read_listings
@@ -25,9 +24,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _lookups(spark: SparkSession, source_dir: str) -> Dictionaries:
-    dictionaries = read_dictionaries(spark, source_dir)
-    sizes = validate(dictionaries)
-    return Dictionaries(*(bounded_lookup(frame, sizes[name]) for name, frame in dictionaries.items()))
+    return read_dictionaries(spark, source_dir)
 
 
 def currency_profile(spark: SparkSession, source_dir: str) -> DataFrame:

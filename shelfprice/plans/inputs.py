@@ -8,33 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import whole_units
-from shelfprice.operators.dictionaries import bounded_lookup, validate
+from shelfprice.operators.dictionaries import checked_lookup
 from shelfprice.operators.facts import build_fact, fact_rows
 from shelfprice.operators.pricing import facts_in_usd, usd_facts_exact
 from shelfprice.settings import PORTAL_A, PORTAL_B, PortalSpec
 from shelfprice.sources.tables import Dictionaries, read_dictionaries, read_listings, read_rates
 
 
-class RatesError(ValueError):
-    """The rates table has NULL or repeated countries or NULL rates."""
-
-
-def lookups(dictionaries: Dictionaries) -> Dictionaries:
-    """Validate the dictionaries and mark each for broadcast within the proven bound."""
-    sizes = validate(dictionaries)
-    return Dictionaries(*(bounded_lookup(frame, sizes[name]) for name, frame in dictionaries.items()))
-
-
 def rate_lookup(rates: DataFrame) -> DataFrame:
-    """Validate (country unique and non-NULL, rate non-NULL) and bound the rates table."""
-    stats = rates.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("country").alias("countries"),
-        F.count_if(F.col("country").isNull() | F.col("units_per_usd").isNull()).alias("nulls"),
-    ).first()
-    if stats.nulls or stats.rows != stats.countries:
-        raise RatesError(f"rates table is not keyed by country: {stats.asDict()}")
-    return bounded_lookup(rates, stats.rows)
+    """Rates that fail the job if a country is repeated or a rate missing."""
+    return checked_lookup(rates, "country", "units_per_usd", label="rates")
 
 
 @dataclass
@@ -74,4 +57,4 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, source_dir: str) -> Inputs:
-    return Inputs(spark, source_dir, lookups(read_dictionaries(spark, source_dir)))
+    return Inputs(spark, source_dir, read_dictionaries(spark, source_dir))

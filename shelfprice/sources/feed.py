@@ -92,11 +92,18 @@ def _as(field: Column, kind_name: str) -> Column:
     return F.variant_get(field, "$", kind_name)
 
 
-def _scalar_text(field: Column, trimmed: Column, name: str, kind: Column) -> Column:
-    """String value of a field; a number keeps the characters it was written with."""
-    written = F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+def _written_number(trimmed: Column, name: str, kind: Column) -> Column:
+    """The characters a numeric field was written with; NULL for other kinds.
+
+    Only numbers pay for the search in the raw text.
+    """
+    return F.when(_is_number(kind), F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1))
+
+
+def _scalar_text(field: Column, written: Column) -> Column:
+    """String value of a field; a number keeps its written text when that is unambiguous."""
     same_number = written.try_cast("double") == _as(field, "double")
-    return F.when(_is_number(kind) & (written != "") & same_number, written).otherwise(_as(field, "string"))
+    return F.when((written != "") & same_number, written).otherwise(_as(field, "string"))
 
 
 def is_one_object(trimmed: Column, parsed: Column) -> Column:
@@ -139,6 +146,13 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
     typed = fields.select(
         "*", *[json_kind(F.col(f"_x_{name}")).alias(f"_k_{name}") for name, _ in columns]
     )
+    scalar_names = [
+        name for name, kind_name in columns
+        if kind_name == "string" and not (name == "text" and spec.name == PORTAL_B.name)
+    ]
+    typed = typed.select(
+        "*", *[_written_number(trimmed, name, F.col(f"_k_{name}")).alias(f"_w_{name}") for name in scalar_names]
+    )
 
     checks = []
     values = []
@@ -163,7 +177,7 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
             values.append(F.when(is_list, listed).otherwise(_as(field, "string")))
         else:
             checks.append(_scalar_ok(kind))
-            values.append(_scalar_text(field, trimmed, name, kind))
+            values.append(_scalar_text(field, F.col(f"_w_{name}")))
 
     fields_ok = F.lit(True)
     for check in checks:
