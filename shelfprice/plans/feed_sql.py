@@ -75,3 +75,63 @@ def _value(portal: str, name: str, kind: str) -> str:
 def stage_feed_sql(portal: str) -> str:
     values = ", ".join(f"{_value(portal, n, k)} AS {n}" for n, k in STAGING_COLUMNS[portal])
     return f"SELECT line_id, {values} FROM ({_judged(portal)}) WHERE reason IS NULL"
+
+
+def _accepted_lines() -> str:
+    a = stage_feed_sql("portal_a").replace("SELECT line_id, ", "SELECT line_id, feed, arrived_at, ", 1)
+    b = stage_feed_sql("portal_b").replace("SELECT line_id, ", "SELECT line_id, feed, arrived_at, ", 1)
+    return f"""
+SELECT line_id, feed, arrived_at, crawl_date AS day, CAST(crawl_date AS TIMESTAMP) AS instant,
+       country, portal_itemid, price, currency FROM ({a})
+UNION ALL
+SELECT line_id, feed, arrived_at, DATE '1970-01-01' + CAST(floor(crawl_date / 86400000) AS INTEGER),
+       make_timestamp(crawl_date * 1000), country, portal_itemid, price, currency FROM ({b})
+"""
+
+
+def stream_feed_day_counts_sql() -> str:
+    return f"""
+SELECT feed, day AS crawl_date,
+       count(*) FILTER (WHERE arrived_at < CAST(day + 3 AS TIMESTAMP)) AS on_time_lines,
+       count(*) FILTER (WHERE arrived_at >= CAST(day + 3 AS TIMESTAMP)) AS late_lines
+FROM ({_accepted_lines()}) WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+
+def stream_late_lines_sql() -> str:
+    return f"""
+SELECT line_id, feed, day AS crawl_date, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(CAST(day + 1 AS TIMESTAMP))) / 3600000000.0 AS hours_late
+FROM ({_accepted_lines()}) WHERE day IS NOT NULL AND arrived_at >= CAST(day + 3 AS TIMESTAMP)
+"""
+
+
+def stream_latest_prices_sql() -> str:
+    return f"""
+SELECT feed, country, portal_itemid, day AS crawl_date, price, currency, line_id, arrived_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, country, portal_itemid
+                               ORDER BY instant DESC, arrived_at DESC, line_id DESC) AS r
+  FROM ({_accepted_lines()})
+  WHERE day IS NOT NULL AND country IS NOT NULL AND portal_itemid IS NOT NULL AND portal_itemid <> 'item'
+) WHERE r = 1
+"""
+
+
+def stream_dedup_lines_sql() -> str:
+    return """
+SELECT feed, arg_min(line_id, (arrived_at, line_id)) AS first_line_id, min(arrived_at) AS first_arrived_at,
+       count(*) AS copies
+FROM (SELECT *, trim(body, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS b FROM feed_lines)
+WHERE b <> '' GROUP BY feed, b
+"""
+
+
+def ingested_summary_sql() -> str:
+    """The pricing summary over the lines staging accepts."""
+    from shelfprice.plans.reference_sql import pricing_summary_sql
+
+    a = stage_feed_sql("portal_a")
+    b = stage_feed_sql("portal_b")
+    return pricing_summary_sql().replace("FROM portal_a_listings l", f"FROM ({a}) l").replace(
+        "FROM portal_b_listings l", f"FROM ({b}) l"
+    )

@@ -233,8 +233,18 @@ def snapshot_day(spec: PortalSpec, crawl_date: Column) -> Column:
 
 
 def day_filter(spec: PortalSpec, day) -> Column:
-    """Predicate selecting one snapshot date, written so that it reaches the scan."""
+    """Predicate selecting one snapshot date (None: no date), written to reach the scan."""
+    if day is None:
+        return F.col("crawl_date").isNull()
     if spec.date_encoding == "epoch_millis":
         start = (day.toordinal() - 719_163) * 86_400_000
         return (F.col("crawl_date") >= F.lit(start)) & (F.col("crawl_date") < F.lit(start + 86_400_000))
     return F.col("crawl_date") == F.lit(day)
+
+
+def days_filter(spec: PortalSpec, days) -> Column:
+    """Predicate selecting any of several snapshot dates."""
+    cond = F.lit(False)
+    for day in days:
+        cond = cond | day_filter(spec, day)
+    return cond
