@@ -36,7 +36,7 @@ def _checks(portal: str) -> str:
     return " AND ".join(parts)
 
 
-def _judged(portal: str) -> str:
+def _classified(portal: str) -> str:
     return f"""
 SELECT line_id, feed, file_name, line_no, arrived_at, b, j,
        CASE WHEN b = '' THEN 'empty'
@@ -52,7 +52,7 @@ FROM (
 def feed_line_rejects_sql() -> str:
     return (
         "SELECT line_id, feed, file_name, line_no, arrived_at, reason FROM ("
-        + _judged("portal_a") + " UNION ALL " + _judged("portal_b") + ") WHERE reason IS NOT NULL"
+        + _classified("portal_a") + " UNION ALL " + _classified("portal_b") + ") WHERE reason IS NOT NULL"
     )
 
 
@@ -74,7 +74,7 @@ def _value(portal: str, name: str, kind: str) -> str:
 
 def stage_feed_sql(portal: str) -> str:
     values = ", ".join(f"{_value(portal, n, k)} AS {n}" for n, k in STAGING_COLUMNS[portal])
-    return f"SELECT line_id, {values} FROM ({_judged(portal)}) WHERE reason IS NULL"
+    return f"SELECT line_id, {values} FROM ({_classified(portal)}) WHERE reason IS NULL"
 
 
 def _accepted_lines() -> str:
@@ -128,7 +128,7 @@ WHERE b <> '' GROUP BY feed, b
 
 def ingested_summary_sql() -> str:
     """The pricing summary over the lines staging accepts."""
-    from shelfprice.plans.reference_sql import pricing_summary_sql
+    from shelfprice.plans.summary_sql import pricing_summary_sql
 
     a = stage_feed_sql("portal_a")
     b = stage_feed_sql("portal_b")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfprice.plans.reference_sql import pricing_summary_sql, usd_facts_sql
+from shelfprice.plans.summary_sql import pricing_summary_sql, usd_facts_sql
 
 
 def _with(**ctes: str) -> str:

@@ -187,8 +187,8 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
         .when(~F.col("_object"), F.lit("malformed"))
         .when(~fields_ok, F.lit("bad_value"))
     )
-    judged = typed.withColumn("reason", reason)
-    return judged.select(
+    with_reason = typed.withColumn("reason", reason)
+    return with_reason.select(
         *meta,
         "reason",
         *[
