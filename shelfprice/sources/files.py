@@ -12,8 +12,28 @@ from pyspark.sql import functions as F
 from shelfprice.operators.dictionaries import DICTIONARY_DDL
 
 
+# Files written per table partition (day): rows of one day are spread over this many
+# hash buckets, so a day's files do not multiply with the number of write tasks.
+FILES_PER_PARTITION_CONF = "shelfprice.write.filesPerPartition"
+DEFAULT_FILES_PER_PARTITION = 16
+
+
+def spread_by_partition(frame: DataFrame, partition_by: str) -> DataFrame:
+    """Cluster rows by (partition value, hash bucket) before a partitioned write.
+
+    Each write task then holds few partition values, so a table partition gets about
+    ``filesPerPartition`` files however many tasks write, and no single task holds a
+    whole (possibly hot) day.
+    """
+    buckets = int(frame.sparkSession.conf.get(FILES_PER_PARTITION_CONF, str(DEFAULT_FILES_PER_PARTITION)))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in frame.columns]), F.lit(buckets))
+    return frame.repartition(F.col(partition_by), bucket)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_date") -> None:
     """Replace a whole table (full refresh)."""
+    if partition_by:
+        frame = spread_by_partition(frame, partition_by)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -26,7 +46,7 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str = "crawl_d
     An empty frame therefore replaces nothing.
     """
     (
-        frame.write.mode("overwrite")
+        spread_by_partition(frame, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
