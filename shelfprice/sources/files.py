@@ -30,9 +30,9 @@ def spread_by_partition(frame: DataFrame, partition_by: str) -> DataFrame:
     return frame.repartition(F.col(partition_by), bucket)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_date") -> None:
-    """Replace a whole table (full refresh)."""
-    if partition_by:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_date", spread: bool = True) -> None:
+    """Replace a whole table (full refresh); ``spread`` clusters rows by day first."""
+    if partition_by and spread:
         frame = spread_by_partition(frame, partition_by)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
