@@ -248,3 +248,20 @@ def days_filter(spec: PortalSpec, days) -> Column:
     for day in days:
         cond = cond | day_filter(spec, day)
     return cond
+
+
+def map_by_paths(lines: DataFrame, paths: list[str], ddl: str, body: str = "body") -> DataFrame:
+    """Bind JSON fields to columns through an ordered list of JSON paths.
+
+    The i-th path (such as ``$.offer.price``) fills the i-th column of ``ddl``; a path
+    missing from a line gives NULL, and numbers become their text for string columns.
+    Other input columns are kept in front.
+    """
+    columns = [part.strip().split(" ", 1) for part in ddl.split(",")]
+    if len(columns) != len(paths):
+        raise ValueError(f"{len(paths)} paths for {len(columns)} columns")
+    parsed = lines.withColumn("_v", F.try_parse_json(trimmed_body(F.col(body))))
+    keep = [c for c in lines.columns if c != body]
+    return parsed.select(
+        *keep, *[F.try_variant_get(F.col("_v"), path, kind).alias(name) for path, (name, kind) in zip(paths, columns)]
+    )

@@ -65,6 +65,15 @@ def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return frame.select(*names)
 
 
+def append_table(frame: DataFrame, path: str, ddl: str, partition_by: str | None = "crawl_date") -> None:
+    """Append rows to a table, binding columns by name and coercing them to its types."""
+    typed = frame.select(*[F.col(name).cast(kind).alias(name) for name, kind in (p.strip().split(" ", 1) for p in ddl.split(","))])
+    writer = typed.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 def write_dictionary_csv(frame: DataFrame, path: str) -> None:
     """One CSV file with a header line and no index column."""
     frame.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
@@ -103,6 +112,6 @@ def day_partition_values(frame: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "write_table", "replace_partitions", "empty_table", "read_stored", "write_dictionary_csv",
+    "write_table", "replace_partitions", "empty_table", "read_stored", "append_table", "write_dictionary_csv",
     "read_dictionary_csv", "write_json_lines", "read_json_lines", "day_partition_values", "F",
 ]
