@@ -1,49 +1,35 @@
 """Price distributions: exact and approximate quantiles, robust outliers, sketches.
 
-Exact quantiles first count rows per (group, price) so that the ordered pass runs
-over distinct prices, not rows; a hot group costs its number of distinct prices.
+Exact quantiles use ``percentile_disc``, which keeps a count per distinct value and
+merges partial counts; a hot group costs its number of distinct prices, not rows.
 Approximate versions are single-pass mergeable aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.joins import null_safe_join
 
 
-def value_counts_by_group(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """(keys, value, cnt, cum, n): rows per value, running count and group size."""
-    counted = frame.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    return counted.select(
-        "*", F.sum("cnt").over(ordered).alias("cum"), F.sum("cnt").over(whole).alias("n")
-    )
-
+def nearest_rank_value(value: str, q: float) -> Column:
+    """Smallest value whose running count reaches q * n (``percentile_disc``).
 
-def nearest_rank(cum_counts: DataFrame, keys: list[str], value: str, quantiles: dict[str, tuple[int, int]]) -> DataFrame:
-    """Nearest-rank quantiles: smallest value whose running count reaches q * n.
-
-    ``quantiles`` maps an output name to q as a fraction (numerator, denominator), so
-    the rank test ``cum * den >= num * n`` stays in exact integer arithmetic.
+    The aggregate keeps a count per distinct value and merges partial counts, so a
+    hot group costs its number of distinct values, not its rows.
     """
-    return cum_counts.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        *[
-            F.min(F.when(F.col("cum") * F.lit(den) >= F.col("n") * F.lit(num), F.col(value))).alias(name)
-            for name, (num, den) in quantiles.items()
-        ],
-    )
+    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{value}`)")
 
 
 def exact_quantiles(frame: DataFrame, keys: list[str], value: str = "price_usd") -> DataFrame:
     """n, p50 and p90 (nearest rank) of ``value`` per group; NULL keys form groups."""
     priced = frame.filter(F.col(value).isNotNull())
-    cum = value_counts_by_group(priced, keys, value)
-    out = nearest_rank(cum, keys, value, {"p50_usd": (1, 2), "p90_usd": (9, 10)})
-    return out.select(*keys, "n", "p50_usd", "p90_usd")
+    return priced.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        nearest_rank_value(value, 0.5).alias("p50_usd"),
+        nearest_rank_value(value, 0.9).alias("p90_usd"),
+    )
 
 
 def robust_outliers(frame: DataFrame, group: list[str], value: str = "price_usd", threshold: float = 6.0, min_rows: int = 5) -> DataFrame:
@@ -53,17 +39,14 @@ def robust_outliers(frame: DataFrame, group: list[str], value: str = "price_usd"
     than ``min_rows`` rows or a zero MAD flag nothing.
     """
     priced = frame.filter(F.col(value).isNotNull())
-    cum = value_counts_by_group(priced, group, value)
-    medians = nearest_rank(cum, group, value, {"group_median": (1, 2)})
-    deviations = null_safe_join(cum.select(*group, value, "cnt"), medians, group)
-    deviations = deviations.select(*group, F.abs(F.col(value) - F.col("group_median")).alias("dev"), "cnt")
-    dev_counts = deviations.groupBy(*group, "dev").agg(F.sum("cnt").alias("cnt"))
-    ordered = Window.partitionBy(*group).orderBy("dev").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dev_cum = dev_counts.select("*", F.sum("cnt").over(ordered).alias("cum"), F.sum("cnt").over(Window.partitionBy(*group)).alias("n"))
-    mads = nearest_rank(dev_cum, group, "dev", {"mad": (1, 2)})
-    stats = null_safe_join(medians, mads.drop("n"), group).filter(
-        (F.col("n") >= min_rows) & (F.col("mad") > 0)
+    medians = priced.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), nearest_rank_value(value, 0.5).alias("group_median")
+    )
+    deviations = null_safe_join(priced.select(*group, value), medians, group).select(
+        *group, F.abs(F.col(value) - F.col("group_median")).alias("dev")
     )
+    mads = deviations.groupBy(*group).agg(nearest_rank_value("dev", 0.5).alias("mad"))
+    stats = null_safe_join(medians, mads, group).filter((F.col("n") >= min_rows) & (F.col("mad") > 0))
     scored = null_safe_join(priced, stats, group).withColumn(
         "robust_score", F.abs(F.col(value) - F.col("group_median")) / F.col("mad")
     )
