@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import epoch_millis_day
 from shelfprice.functions.text import flatten_description
-from shelfprice.settings import PORTAL_A, PORTAL_B, PortalSpec
+from shelfprice.settings import PORTAL_B, PortalSpec
 
 # Staging columns of each portal, in table order.
 STAGING_COLUMNS = {

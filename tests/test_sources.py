@@ -3,11 +3,10 @@
 import datetime
 import os
 
-import pytest
 
 from shelfprice.operators.facts import FACT_DDL
 from shelfprice.plans import exploration, staging
-from shelfprice.sources.feed import STAGING_DDL, map_by_paths
+from shelfprice.sources.feed import map_by_paths
 from shelfprice.sources.files import append_table, read_dictionary_csv, read_json_lines, read_stored
 from shelfprice.sources.tables import read_listings
 
