@@ -157,3 +157,23 @@ def sale_periods(per_product: DataFrame) -> DataFrame:
         F.min("discount_pct").cast("int").alias("min_discount_pct"),
     )
     return runs.select(*PRODUCT, "brand", "start_date", "end_date", "sale_days", "max_discount_pct", "min_discount_pct")
+
+
+def daily_price_moves(daily: DataFrame) -> DataFrame:
+    """Per portal, country and crawl day: products priced again, raised, cut, unchanged.
+
+    A product counts on a day when it has a daily price there and on an earlier day;
+    it is compared with its latest earlier observation.  ``mean_change_pct`` averages
+    the relative change over raised and cut products (NULL when none moved).
+    """
+    w = Window.partitionBy(*PRODUCT).orderBy("crawl_date")
+    paired = daily.select(*PRODUCT, "crawl_date", "price", F.lag("price").over(w).alias("prev_price"))
+    seen = paired.filter(F.col("prev_price").isNotNull())
+    change = F.lit(100.0) * (F.col("price") - F.col("prev_price")) / F.col("prev_price")
+    return seen.groupBy("portal", "country", "crawl_date").agg(
+        F.count(F.lit(1)).alias("repriced_products"),
+        F.count_if(F.col("price") > F.col("prev_price")).alias("raised"),
+        F.count_if(F.col("price") < F.col("prev_price")).alias("cut"),
+        F.count_if(F.col("price") == F.col("prev_price")).alias("unchanged"),
+        F.avg(F.when(F.col("price") != F.col("prev_price"), change)).alias("mean_change_pct"),
+    )

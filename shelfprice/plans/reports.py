@@ -176,3 +176,9 @@ def new_and_delisted_products(spark: SparkSession, source_dir: str) -> DataFrame
 def brand_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chained matched-product daily price index per brand, portal and country."""
     return history.brand_price_index(stack_facts(load_inputs(spark, source_dir).facts()))
+
+
+def daily_price_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily markdown monitor: products raised, cut or unchanged per portal and country."""
+    facts = stack_facts(load_inputs(spark, source_dir).facts())
+    return history.daily_price_moves(history.daily_prices(facts))

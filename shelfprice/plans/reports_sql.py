@@ -365,3 +365,16 @@ SELECT d.portal, d.country, d.brand, d.crawl_date, coalesce(r.matched, 0) AS mat
 FROM days d LEFT JOIN ratios r ON r.portal = d.portal AND r.country IS NOT DISTINCT FROM d.country
   AND r.brand = d.brand AND r.crawl_date = d.crawl_date
 """
+
+
+def daily_price_moves_sql() -> str:
+    return _daily() + """
+, paired AS (
+  SELECT *, lag(price) OVER (PARTITION BY portal, country, product_id ORDER BY crawl_date) AS prev_price FROM daily
+)
+SELECT portal, country, crawl_date, count(*) AS repriced_products,
+       count(*) FILTER (WHERE price > prev_price) AS raised, count(*) FILTER (WHERE price < prev_price) AS cut,
+       count(*) FILTER (WHERE price = prev_price) AS unchanged,
+       avg(100.0 * (price - prev_price) / prev_price) FILTER (WHERE price <> prev_price) AS mean_change_pct
+FROM paired WHERE prev_price IS NOT NULL GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ NAMES = [
     "brand_price_gap", "price_band_histogram", "country_price_spread", "weekly_brand_prices",
     "summary_reconciliation", "exact_price_quantiles", "price_outliers", "product_price_history",
     "product_price_changes", "latest_product_state", "new_and_delisted_products", "brand_price_index",
+    "daily_price_moves",
 ]
 
 
