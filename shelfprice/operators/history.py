@@ -177,3 +177,25 @@ def daily_price_moves(daily: DataFrame) -> DataFrame:
         F.count_if(F.col("price") == F.col("prev_price")).alias("unchanged"),
         F.avg(F.when(F.col("price") != F.col("prev_price"), change)).alias("mean_change_pct"),
     )
+
+
+def daily_observations(facts: DataFrame) -> DataFrame:
+    """One row per product and crawl day it was seen: the smallest price that day
+    (NULL when every price was NULL).  The keyed store the histories derive from."""
+    keyed = facts.filter(F.col("product_id").isNotNull())
+    return keyed.groupBy(*PRODUCT, "crawl_date").agg(F.min("price").alias("price"))
+
+
+def state_from_observations(observations: DataFrame) -> DataFrame:
+    """Current product state from daily observations (as ``product_state``)."""
+    return observations.groupBy(*PRODUCT).agg(
+        F.min("crawl_date").alias("first_crawl_date"),
+        F.max("crawl_date").alias("last_crawl_date"),
+        F.max_by("price", "crawl_date").cast("int").alias("last_price"),
+        F.count(F.lit(1)).alias("days_seen"),
+    )
+
+
+def periods_from_observations(observations: DataFrame) -> DataFrame:
+    """Price periods from daily observations (as ``price_periods``)."""
+    return price_periods(observations.filter(F.col("price").isNotNull()))
