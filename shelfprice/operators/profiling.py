@@ -81,10 +81,13 @@ def vocabulary(frame: DataFrame, portal: str, columns: list[str]) -> DataFrame:
     return _cells(frame, columns).distinct().select(F.lit(portal).alias("portal"), "column_name", "value")
 
 
-def ranked(counts: DataFrame, partition: list[str], value: str, k: int) -> DataFrame:
-    """First k values per partition by rows descending, ties by value ascending."""
-    w = Window.partitionBy(*partition).orderBy(F.desc("rows"), F.asc(value))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+def top_k_by_rows(counts: DataFrame, value: str, k: int) -> DataFrame:
+    """The k values with most ``rows`` (ties by value ascending), ranked from 1.
+
+    A distributed top-k (each task keeps its best k) followed by a rank over k rows.
+    """
+    best = counts.orderBy(F.desc("rows"), F.asc(value)).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(value))).cast("int"))
 
 
 def first_values(frame: DataFrame, column: str, k: int) -> DataFrame:

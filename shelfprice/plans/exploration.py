@@ -76,9 +76,11 @@ def per_country_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_brands(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """Each portal's k most listed brands, ranked from 1."""
     rows = profiled_listings(spark, source_dir)
-    counts = _union([profiling.value_counts(f, p, ["brand"]) for p, f in rows.items()])
-    brands = counts.select("portal", F.col("value").alias("brand"), "rows")
-    return profiling.ranked(brands, ["portal"], "brand", k).select("portal", "rank", "brand", "rows")
+    ranked = []
+    for portal, frame in rows.items():
+        brands = profiling.value_counts(frame, portal, ["brand"]).select("portal", F.col("value").alias("brand"), "rows")
+        ranked.append(profiling.top_k_by_rows(brands, "brand", k))
+    return _union(ranked).select("portal", "rank", "brand", "rows")
 
 
 def column_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
