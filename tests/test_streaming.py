@@ -53,3 +53,27 @@ def test_ingest_survives_restart_and_batch_sizes(spark, sf01, tmp_path):
         os.rename(f"{tmp_path}/c{i}/{part}", f"{landing}/feed_lines.parquet.{i:03d}.feed_lines.parquet")
     final = feed_jobs.incremental_feed_ingest(spark, landing, target).select(*SUMMARY_COLUMNS).collect()
     assert_same_rows(final, duck_rows(sf01, feed_sql.ingested_summary_sql()))
+
+
+def test_day_count_emitted_once_after_lateness_limit(spark, tmp_path):
+    import datetime
+
+    from shelfprice.streaming.common import read_batches
+
+    # Made-up feed lines for one crawl day, arriving in two files.
+    ddl = "line_id bigint, feed string, file_name string, line_no int, arrived_at timestamp, body string"
+    body = '{"crawl_date": "2026-03-05", "country": "ae"}'
+    first = [(1, "portal_a", "f", 1, datetime.datetime(2026, 3, 6, 1), body),
+             (2, "portal_a", "f", 2, datetime.datetime(2026, 3, 7, 23), body)]
+    second = [(3, "portal_a", "f", 3, datetime.datetime(2026, 3, 9, 2), body)]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(str(tmp_path / f"c{i}"))
+        part = [p for p in (tmp_path / f"c{i}").iterdir() if p.suffix == ".parquet"][0]
+        landing.mkdir(exist_ok=True)
+        part.rename(landing / f"feed_lines.parquet.{i:03d}")
+    target = str(tmp_path / "out")
+    counts = feed_jobs.stream_feed_day_counts(spark, str(landing), target, max_files=1).collect()
+    assert [(r.crawl_date, r.on_time_lines, r.late_lines) for r in counts] == [(datetime.date(2026, 3, 5), 2, 1)]
+    emitted = read_batches(spark, f"{target}/emitted", "feed string, crawl_date date, on_time_lines bigint").collect()
+    assert [(r.batch_id, r.on_time_lines) for r in emitted] == [(1, 2)]
