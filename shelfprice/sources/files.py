@@ -55,7 +55,7 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str = "crawl_d
 
 def empty_table(spark: SparkSession, path: str, ddl: str, partition_by: str | None = "crawl_date") -> None:
     """Create or truncate a table so that it exists with no rows."""
-    write_table(spark.createDataFrame([], ddl), path, partition_by)
+    write_table(spark.createDataFrame([], ddl), path, partition_by, spread=False)
 
 
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
