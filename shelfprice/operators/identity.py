@@ -1,10 +1,7 @@
 """Re-listed products: ids linked transitively through shared image URLs.
 
-Connected components by iterative minimum-label propagation over the bipartite
-graph of ids and images.  No pairs within an image group are ever formed: each
-round takes, per image, the smallest label of its ids, then gives each id the
-smallest label over its images.  The labelled table is checkpointed every round
-so that lineage stays short and a lost executor recomputes one round only.
+Per image, every id is linked to the image's smallest id, so no pairs within an image
+group are formed; the linked ids are then grouped into connected components.
 """
 
 from __future__ import annotations
@@ -12,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
+from shelfprice.operators import components
 
 
 def id_image_pairs(listings: DataFrame, portal: str) -> DataFrame:
@@ -23,33 +18,21 @@ def id_image_pairs(listings: DataFrame, portal: str) -> DataFrame:
     return ids.select(F.lit(portal).alias("portal"), "portal_itemid", "image_url").distinct()
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """(portal, portal_itemid, component_id, component_size) for every id in ``pairs``.
 
     ``component_id`` is the smallest id of the component in code-point order.
     """
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = pairs.filter(F.col("image_url").isNotNull()).select("portal", "image_url", "portal_itemid").checkpoint()
-    labels = pairs.select("portal", "portal_itemid").distinct().withColumn("label", F.col("portal_itemid")).checkpoint()
-    for _ in range(max_rounds):
-        per_image = edges.join(labels, ["portal", "portal_itemid"]).groupBy("portal", "image_url").agg(
-            F.min("label").alias("image_label")
-        )
-        offered = edges.join(per_image, ["portal", "image_url"]).groupBy("portal", "portal_itemid").agg(
-            F.min("image_label").alias("offered")
-        )
-        updated = labels.join(offered, ["portal", "portal_itemid"], "left").select(
-            "portal", "portal_itemid", "label",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("next"),
-        ).checkpoint()
-        changed = updated.filter(F.col("next") != F.col("label")).limit(1).count()
-        labels = updated.select("portal", "portal_itemid", F.col("next").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("portal", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, ["portal", "label"]).select(
-        "portal", "portal_itemid", F.col("label").alias("component_id"), "component_size"
+    node = F.struct("portal", "portal_itemid")
+    shown = pairs.filter(F.col("image_url").isNotNull())
+    first = shown.groupBy("portal", "image_url").agg(F.min(node).alias("first"))
+    links = shown.join(first, ["portal", "image_url"]).select(node.alias("node"), "first")
+    grouped = components.connected_components(links).select(
+        "node.portal", "node.portal_itemid", F.col("component.portal_itemid").alias("component_id")
+    )
+    labels = pairs.select("portal", "portal_itemid").distinct().join(grouped, ["portal", "portal_itemid"], "left")
+    labels = labels.withColumn("component_id", F.coalesce("component_id", "portal_itemid"))
+    sizes = labels.groupBy("portal", "component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, ["portal", "component_id"]).select(
+        "portal", "portal_itemid", "component_id", "component_size"
     )
