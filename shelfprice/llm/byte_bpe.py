@@ -2,7 +2,7 @@
 
 Encoding never leaves the text's row, so a corpus of any size is one scan without a
 shuffle.  Within a task, a stretch of text between white space is encoded once and
-remembered in a bounded cache, as most stretches of a corpus repeat.
+remembered in a bounded cache, as most stretches of a corpus repeat; new ones are encoded together.
 
 A piece is merged with a segment tree over its byte positions.  Leaf ``i`` holds the rank
 of the pair that starts at byte ``i``; every inner node holds the smallest rank below it
@@ -16,6 +16,7 @@ import base64
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from shelfprice.sources.tables import read_table
 #: How the rank files' vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 800_000
 _NO_PAIR = 1 << 62
 
 
@@ -91,26 +92,104 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Ranks of merged tokens by the ids of their two halves, for arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {
+            (ranks[token[:i]] << 32 | ranks[token[i:]]): rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.keys = np.array(sorted(pairs), "i8")
+        self.ranks = np.array([pairs[k] for k in self.keys.tolist()], "i8")
+
+    def find(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """``rank << 32 | place`` of each pair, or _NO_PAIR."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at] << 32 | place, _NO_PAIR)
+
+
+def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, pairs: PairRanks) -> list[bytes]:
+    """Packed ids of pieces of similar length, merging one pair of every piece at a time.
+
+    Each piece has the segment tree of :func:`merge_piece`, kept level by level for all pieces.
+    """
+    count, sizes = len(pieces), np.fromiter(map(len, pieces), "i8", len(pieces))
+    width = 1 << int(sizes.max() - 1).bit_length() if count else 1
+    text = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), "u1").reshape(count, width)
+    places = np.arange(width)
+    ids = np.where(places < sizes[:, None], byte_ids[text], -1)
+    ids = np.concatenate([ids, np.full((count, 1), -1)], axis=1)  # -1 pairs with nothing
+    after = np.tile(np.minimum(places + 1, width), (count, 1))
+    before = np.tile(np.arange(-1, width), (count, 1))
+    tree = [pairs.find(ids[:, :-1], ids[:, 1:], places)]
+    while tree[-1].shape[1] > 1:
+        tree.append(np.minimum(tree[-1][:, ::2], tree[-1][:, 1::2]))
+
+    def put(rows: np.ndarray, at: np.ndarray, values) -> None:
+        tree[0][rows, at] = values
+        for below, level in zip(tree, tree[1:]):
+            at = at >> 1
+            level[rows, at] = np.minimum(below[rows, 2 * at], below[rows, 2 * at + 1])
+
+    rows = np.flatnonzero(tree[-1][:, 0] != _NO_PAIR)
+    while len(rows):
+        low = tree[-1][rows, 0]
+        at, rank = low & 0xFFFFFFFF, low >> 32
+        gone = after[rows, at]
+        following = after[rows, gone]
+        ids[rows, at], ids[rows, gone] = rank, -1
+        after[rows, at], before[rows, following] = following, at
+        put(rows, gone, _NO_PAIR)
+        put(rows, at, pairs.find(rank, ids[rows, following], at))
+        left = before[rows, at]
+        some = left >= 0
+        put(rows[some], left[some], pairs.find(ids[rows[some], left[some]], rank[some], left[some]))
+        rows = rows[tree[-1][rows, 0] != _NO_PAIR]
+    live = ids >= 0
+    packed, ends = ids[live].astype("<u4").tobytes(), 4 * np.cumsum(live.sum(axis=1))
+    return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 class StretchCache(dict):
-    """Packed ids by stretch of text; computes missing ones, and starts anew when full."""
+    """Packed ids by stretch of text; encodes missing ones together, and starts anew when full."""
 
-    def __init__(self, encode, limit: int = CACHED_STRETCHES):
+    def __init__(self, encode_all, limit: int = CACHED_STRETCHES):
         super().__init__()
-        self.encode, self.limit = encode, limit
-
-    def __missing__(self, stretch: str) -> bytes:
-        packed = np.array(self.encode(stretch), "<u4").tobytes()
-        if len(stretch) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[stretch] = packed
-        return packed
+        self.encode_all, self.limit = encode_all, limit
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as stretches."""
+        wanted = set().union(*texts)
+        if len(self) + len(wanted) > self.limit:
+            self.clear()
+        missing = [s for s in wanted if s not in self]
+        self.update(zip(missing, self.encode_all(missing)))
+        return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
+
+
+def portions(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``chars`` characters; NULL becomes empty."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text or "")
+        size += len(some[-1])
+        if size >= chars:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 # No piece spans the change from other characters to a blank or line feed, unless further
 # kinds of white space occur.
 _STRETCHES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+#: Longer pieces are merged one by one.
+_SHORT = 64
 
 
 class Codec:
@@ -120,16 +199,31 @@ class Codec:
         self.ranks = ranks
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.cache = StretchCache(self._encode_stretch)
-
-    def _encode_stretch(self, stretch: str) -> list[int]:
-        return [i for piece in self.pieces.findall(stretch) for i in merge_piece(piece.encode(), self.ranks)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        own = self.pieces if any(c in text for c in _OTHER_SPACE) else _STRETCHES
-        stretches = own.findall(text)
-        return b"".join(map(self.cache.__getitem__, stretches))
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], "i8")
+        self.pairs = PairRanks(ranks)
+        self.cache = StretchCache(self._encode_stretches)
+
+    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        split = [[p.encode() for p in self.pieces.findall(s)] for s in stretches]
+        found: dict[bytes, bytes] = {}
+        by_width: dict[int, list[bytes]] = {}
+        for piece in set().union(*split):
+            if piece in self.ranks or len(piece) > _SHORT:
+                found[piece] = np.array(merge_piece(piece, self.ranks), "<u4").tobytes()
+            else:
+                by_width.setdefault((len(piece) - 1).bit_length(), []).append(piece)
+        for alike in by_width.values():
+            found.update(zip(alike, merge_pieces(alike, self.byte_ids, self.pairs)))
+        return [b"".join(map(found.__getitem__, own)) for own in split]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        packed = []
+        for some in portions(texts):
+            packed += self.cache.encode(
+                [(self.pieces if any(c in t for c in _OTHER_SPACE) else _STRETCHES).findall(t) for t in some]
+            )
+        return packed
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -153,8 +247,7 @@ def encode(text: Column | str, rank_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = codec(rank_path)
-        return id_lists([own.encode(t) if t else b"" for t in texts.to_pylist()])
+        return id_lists(codec(rank_path).encode(texts.to_pylist()))
 
     return encoded(text)
 
@@ -165,7 +258,7 @@ def decode(ids: Column | str, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         own = codec(rank_path)
-        return pa.array([own.decode(x.values.to_pylist()) if x.is_valid else b"" for x in lists], pa.binary())
+        return pa.array([own.decode(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary())
 
     return decoded(ids)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from shelfprice.llm.byte_bpe import StretchCache, id_lists, packed_ids
+from shelfprice.llm.byte_bpe import StretchCache, id_lists, packed_ids, portions
 from shelfprice.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -41,7 +41,11 @@ def _word_ids(path: str) -> StretchCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return StretchCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def encode_all(words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return StretchCache(encode_all)
 
 
 def tokenize(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -> DataFrame:
@@ -53,7 +57,8 @@ def tokenize(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         known, end = _word_ids(vocabulary_path), np.array([end_id], "<u4").tobytes()
-        return id_lists([b"".join(map(known.__getitem__, _words(t or ""))) + end for t in texts.to_pylist()])
+        packed = (ids for some in portions(texts.to_pylist()) for ids in known.encode([_words(t) for t in some]))
+        return id_lists([ids + end for ids in packed])
 
     return documents.withColumn("ids", ids("text"))
 
