@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from shelfprice.llm.frames import group_bounds, whole_groups
 from shelfprice.session import ensure_checkpoint_dir
 from shelfprice.sources.tables import read_table
 
@@ -36,7 +37,7 @@ ANCHOR = 100
 LETTER = 50
 #: Bytes of a text that are looked at together, and suffixes of one shard.
 STRETCH = 1 << 20
-SHARD_SUFFIXES = 1 << 21
+SHARD_SUFFIXES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype="u8") | np.uint64(1)
 _SPANS = "array<struct<first: bigint, last: bigint>>"
@@ -95,18 +96,19 @@ class Transform:
 
     @classmethod
     def of(cls, letters: np.ndarray, following: np.ndarray, preceding: np.ndarray, place: np.ndarray) -> Transform:
-        """Sort the suffixes of one shard, doubling the letters looked at."""
+        """Sort the suffixes of one shard, doubling the letters looked at.
+
+        Suffixes that agree on a whole window may stay in any order: trading places, they leave
+        every block of a later merge as it is.
+        """
         rank = np.unique(letters, return_inverse=True)[1].astype("i8")
         jump, seen = following, 1
-        block = rank
-        while seen < LENGTH // LETTER * 2:
+        while seen < LENGTH // LETTER:
             pair = rank * (len(rank) + 1) + np.where(jump < 0, 0, rank[jump] + 1)
             rank = np.unique(pair, return_inverse=True)[1].astype("i8")
             jump, seen = np.where(jump < 0, -1, jump[jump]), 2 * seen
-            if seen == LENGTH // LETTER:
-                block = rank
         order = np.argsort(rank, kind="stable")
-        return cls(np.where(preceding < 0, 0, letters[preceding])[order], place[order], block[order])
+        return cls(np.where(preceding < 0, 0, letters[preceding])[order], place[order], rank[order])
 
     def merge(self, other: Transform) -> Transform:
         """Interleave two transforms by refining their order one letter at a time."""
@@ -168,18 +170,28 @@ def repeated_starts(texts: list[bytes], shard_suffixes: int = SHARD_SUFFIXES) ->
 
 
 def _meeting_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated windows among the runs of one task, as spans of their documents."""
-    rows = pd.concat([f for f in frames if len(f)] or [pd.DataFrame(columns=["doc_id", "first", "run_text"])])
-    if rows.empty:
-        return
-    texts = [bytes(t) for t in rows["run_text"]]
+    """Repeated windows among the runs of one task, as spans of their documents.
+
+    Rows arrive by anchor; as many anchors as make a shard are searched together.
+    """
+    for frame in whole_groups(frames, "anchor"):
+        ends = group_bounds(frame["anchor"].to_numpy())[1:]
+        sizes = np.cumsum(frame["run_text"].map(len).to_numpy())
+        start = 0
+        for end in ends[np.r_[np.diff(sizes[ends - 1] // SHARD_SUFFIXES) > 0, True]].tolist():
+            yield _repeated_spans(frame.iloc[start:end])
+            start = end
+
+
+def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
+    texts = rows["run_text"].tolist()
     starts = repeated_starts(texts)
     offsets = np.cumsum([0, *map(len, texts)])
     row = np.searchsorted(offsets, starts, side="right") - 1
-    heads = np.flatnonzero(np.r_[True, (starts[1:] != starts[:-1] + 1) | (row[1:] != row[:-1])]) if len(starts) else []
-    tails = np.r_[heads[1:], len(starts)].astype("i8") - 1 if len(starts) else []
+    cuts = 1 + np.flatnonzero((starts[1:] != starts[:-1] + 1) | (row[1:] != row[:-1]))
+    heads, tails = (np.r_[0, cuts], np.r_[cuts, len(starts)] - 1) if len(starts) else (cuts, cuts)
     shift = rows["first"].to_numpy() - offsets[:-1]
-    yield pd.DataFrame(
+    return pd.DataFrame(
         {
             "doc_id": rows["doc_id"].to_numpy()[row[heads]],
             "first": starts[heads] + shift[row[heads]],
@@ -218,9 +230,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     meeting = texts.select("doc_id", "bytes", F.explode("runs").alias("own")).select(
         "doc_id", "own.anchor", "own.first", run_text.alias("run_text")
     )
-    partial = meeting.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first").select(
-        "doc_id", "first", "run_text"
-    ).mapInPandas(_meeting_runs, "doc_id long, first long, last long")
+    partial = meeting.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first").mapInPandas(
+        _meeting_runs, "doc_id long, first long, last long"
+    )
     return copies.select("doc_id", "first", "last").union(partial)
 
 
