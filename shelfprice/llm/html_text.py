@@ -117,6 +117,8 @@ def parse(page: str) -> list[Block]:
         return next(e for e in here.up() if e.tag not in INLINE)
 
     end_of_markup = page.rfind(">") + 1
+    if (open_comment := page.find("<!--", end_of_markup)) >= 0:
+        page = page[:open_comment]
     while found := _MARKUP.search(page, at, max(at, end_of_markup)):
         add(page[at : found.start()])
         at = found.end()

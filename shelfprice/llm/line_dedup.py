@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -115,11 +115,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = lines.groupBy("text_hash").agg(F.min(F.struct("doc_id", "line", "bands")).alias("first")).select("first.*")
     banded = firsts.select("doc_id", "line", F.posexplode("bands").alias("number", "key"))
     banded = banded.select("doc_id", "line", F.xxhash64("number", "key").alias("band"))
-    shared = banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc_id", "line").cast("decimal(38,0)")).alias("members")
-    )
+    same = Window.partitionBy("band")
+    members = F.sum(F.xxhash64("doc_id", "line").cast("decimal(38,0)")).over(same)
+    banded = banded.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1").withColumn("members", members).checkpoint()
     # bands with the same members would repeat the same comparisons
-    bands = shared.filter("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
+    bands = banded.groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
     wanted = banded.join(bands, "band", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "band")).alias("wanted")
     )

@@ -23,9 +23,11 @@ from shelfprice.sources.tables import read_table
 PARAGRAPH_END = r"[.!?\n]+\s*"
 HASHES = 2  # of 64 lanes each
 LANES = 64 * HASHES
-LANE_BITS = 15
-_LOWEST_BITS = 0x0001_0001_0001_0001
-_LANES_ONLY = 0x7FFF_7FFF_7FFF_7FFF
+LANE_BITS = 14
+#: Hashes whose bits can be added in four-bit lanes without reaching the sign.
+NARROW_SUM = 7
+_NARROW_LANES = 0x0007_0007_0007_0007
+_LANES_ONLY = 0x3FFF_3FFF_3FFF_3FFF
 #: Consecutive ids that one group of neighbours may span.
 NEIGHBOUR_SPAN = 1024
 
@@ -47,42 +49,53 @@ def add_vectors(one: Column, other: Column) -> Column:
 
 def subtract_vectors(one: Column, other: Column) -> Column:
     """Fingerprint of the first text without the second one's paragraphs."""
-    guard = F.lit(~_LANES_ONLY & (1 << 63) - 1)  # lends to each lane but the top one, which has the sign
+    guard = F.lit(0x4000_4000_4000_4000)  # lends to each lane
     rests = F.zip_with(
         _lanes(one), _lanes(other), lambda a, b: (a.bitwiseOR(guard) - b).bitwiseAND(F.lit(_LANES_ONLY))
     )
     return F.concat(F.array(F.element_at(one, 1) - F.element_at(other, 1)), rests)
 
 
-def paragraph_vector(parts: Column | str) -> Column:
-    """Sum of the bit vectors of an array of paragraphs, as ``array<bigint>``.
+def paragraph_hashes(text: Column | str) -> Column:
+    """``HASHES`` arrays with a 64-bit hash of every paragraph."""
+    own = paragraphs(text)
 
-    The first element counts the paragraphs; an empty array gives zeros.  ``parts`` should be
-    a column that exists already, as it is read once for every element.
-    """
-    parts = F.col(parts) if isinstance(parts, str) else parts
+    def hashed(seed: int) -> Column:
+        return F.transform(own, lambda p: F.xxhash64(p, F.lit(seed)))
 
-    def lanes(seed: int, shift: int) -> Column:
-        return F.aggregate(
-            F.element_at(parts, seed + 1),
-            F.lit(0).cast("long"),
-            lambda total, h: total.bitwiseAND(F.lit(_LANES_ONLY)) + F.shiftright(h, shift).bitwiseAND(F.lit(_LOWEST_BITS)),
-        ).bitwiseAND(F.lit(_LANES_ONLY))
+    return F.array(*map(hashed, range(HASHES)))
 
-    count = F.size(F.element_at(parts, 1)).cast("long")
-    return F.array(count, *(lanes(seed, shift) for seed in range(HASHES) for shift in range(16)))
 
+def with_vector(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """``frame`` with the vector of column ``text`` as ``array<bigint>``; NULL counts as empty.
 
-def paragraph_hashes(text: Column | str) -> Column:
-    """``HASHES`` arrays with a 64-bit hash of every paragraph."""
-    own = paragraphs(text)
-    return F.array(*(F.transform(own, lambda p, s=seed: F.xxhash64(p, F.lit(s))) for seed in range(HASHES)))
+    Its first element counts the paragraphs.  The bits of up to ``NARROW_SUM`` hashes are added in
+    lanes of four bits, and only these sums are spread over the final lanes.
+    """
+    narrow = F.lit(0x1111_1111_1111_1111)
+    zero = F.lit(0).cast("long")
 
+    def sums(groups: Column, shift: int) -> Column:
+        return F.transform(
+            groups, lambda g: F.aggregate(g, zero, lambda total, h: total + F.shiftright(h, shift).bitwiseAND(narrow))
+        )
 
-def with_vector(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """``frame`` with the vector of column ``text``; NULL counts as empty."""
-    hashed = frame.withColumn(f"{name}_hashes", paragraph_hashes(F.coalesce(F.col(text), F.lit(""))))
-    return hashed.withColumn(name, paragraph_vector(f"{name}_hashes")).drop(f"{name}_hashes")
+    def lanes(parts: Column, shift: int) -> Column:
+        return F.aggregate(
+            parts, zero, lambda total, s: (total + F.shiftright(s, shift).bitwiseAND(F.lit(_NARROW_LANES))).bitwiseAND(F.lit(_LANES_ONLY))
+        )
+
+    work = f"_{name}"
+    frame = frame.withColumn(work, paragraph_hashes(F.coalesce(F.col(text), F.lit(""))))
+    count = F.size(F.element_at(work, 1))
+    frame = frame.withColumn(f"{work}_count", count.cast("long"))
+    starts = F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(NARROW_SUM))
+    frame = frame.withColumn(work, F.transform(work, lambda h: F.transform(starts, lambda i: F.slice(h, i, NARROW_SUM))))
+    frame = frame.withColumn(
+        work, F.array(*(sums(F.element_at(work, k + 1), j) for k in range(HASHES) for j in range(4)))
+    )
+    wide = (lanes(F.element_at(work, 4 * k + i % 4 + 1), i - i % 4) for k in range(HASHES) for i in range(16))
+    return frame.withColumn(name, F.array(F.col(f"{work}_count"), *wide)).drop(work, f"{work}_count")
 
 
 def as_text(vector: Column | str) -> Column:
@@ -99,7 +112,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     def squares(x: Column) -> Column:
         # twice a lane's difference is ``more`` plus a random sign for each paragraph not shared
-        lanes = (F.shiftright(x, 16 * i).bitwiseAND(F.lit(0x7FFF)) for i in range(4))
+        lanes = (F.shiftright(x, 16 * i).bitwiseAND(F.lit((1 << LANE_BITS) - 1)) for i in range(4))
         signs = (2 * F.when(v >= half, v - 2 * half).otherwise(v) - more for v in lanes)
         return reduce(Column.__add__, (v * v for v in signs))
 

@@ -33,6 +33,8 @@ END_ID = 1
 #: Pieces that are packed together, and branches that the search may try for them.
 PIECES_AT_ONCE = 100_000
 BRANCHES = 2_000
+#: New words that are encoded in one call; each call has a fixed cost.
+WORDS_AT_ONCE = 500
 
 
 @functools.lru_cache(maxsize=2)
@@ -43,7 +45,16 @@ def _word_ids(path: str) -> StretchCache:
     tokenizer = Tokenizer.from_file(path)
 
     def encode_all(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        packed = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+            at = np.fromiter((o[0] for o in encoding.offsets), "i8", len(encoding))
+            ends = np.searchsorted(at, starts).tolist()
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            packed += [ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
+        return packed
 
     return StretchCache(encode_all)
 

@@ -225,7 +225,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     met = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
     wanted = kinds.join(met, "anchor", "left_semi").select("sample.*", "anchor")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    texts = documents.select("doc_id", F.encode("text", "UTF-8").alias("bytes")).join(by_document, "doc_id")
+    texts = documents.filter("doc_id is not null").join(by_document, "doc_id").withColumn("bytes", F.encode("text", "UTF-8"))
     run_text = F.substring("bytes", F.col("own.first").cast("int") + 1, (F.col("own.last") - F.col("own.first")).cast("int") + LENGTH)
     meeting = texts.select("doc_id", "bytes", F.explode("runs").alias("own")).select(
         "doc_id", "own.anchor", "own.first", run_text.alias("run_text")
@@ -272,7 +272,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             rows.append(b"".join([*parts, data[at:]]))
         return pa.array(rows, pa.binary())
 
-    joined = documents.join(windows, "doc_id", "left").withColumn("removed", removed("_starts")).drop("_starts")
+    # the same rows as in repeated_windows, so that their shuffle can be shared
+    named = documents.filter("doc_id is not null").join(windows, "doc_id", "left")
+    unnamed = documents.filter("doc_id is null").withColumn("_starts", F.lit(None).cast(windows.schema["_starts"].dataType))
+    joined = named.unionByName(unnamed).withColumn("removed", removed("_starts")).drop("_starts")
     return joined.withColumn("kept", kept("text", "removed"))
 
 
