@@ -20,7 +20,7 @@ USD_TYPE = "decimal(24,2)"
 
 # A price parses when it is an optional minus, digits, and at most one decimal
 # point between or after the digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
 
 
 def strip_chars(text: Column, chars: str) -> Column:
@@ -86,8 +86,12 @@ def to_usd(price: Column, units_per_usd: Column) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Exact decimal sum over a count, as a double; NULL for an empty group."""
-    return F.try_divide(total.cast("double"), F.nullif(count, F.lit(0)).cast("double"))
+    """Exact sum of amounts in cents over a count, as a double; NULL for an empty group.
+
+    Dividing whole cents rounds once, so the mean of equal amounts is that amount.
+    """
+    cents = (total * F.lit(100)).cast("decimal(38,0)").cast("double")
+    return F.try_divide(cents, F.nullif(count, F.lit(0)).cast("double") * 100)
 
 
 def rounded_mean(total: Column, count: Column) -> Column:

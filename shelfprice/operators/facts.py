@@ -108,11 +108,13 @@ def with_scrape_id(frame: DataFrame) -> DataFrame:
 
     The id packs the snapshot day, the write partition and the row's position in it.
     Rows of one day loaded in one write never share a partition position, and loads of
-    different days never share a day, so replacing one day keeps every id unique.
+    different days never share a day, so replacing one day keeps every id unique.  A write may
+    have up to 2**19 tasks of 2**28 rows, on days from 1970 to 2149; beyond that it fails.
     """
     row_in_partition = F.expr(f"monotonically_increasing_id() & {(1 << 33) - 1}")
     partition = F.spark_partition_id().cast("long")
-    day = F.coalesce(F.unix_date(F.col("crawl_date")).cast("long") + 1, F.lit(0).cast("long"))
+    dated = F.unix_date(F.col("crawl_date")).cast("long") + 1
+    day = F.coalesce(dated, F.lit(0).cast("long"))
     packed = (
         F.shiftleft(day, _PARTITION_BITS + _ROW_BITS)
         .bitwiseOR(F.shiftleft(partition, _ROW_BITS))
@@ -120,7 +122,7 @@ def with_scrape_id(frame: DataFrame) -> DataFrame:
     )
     in_range = (
         (day < (1 << _DAY_BITS))
-        & (day >= 0)
+        & F.coalesce(dated >= 1, F.lit(True))
         & (partition < (1 << _PARTITION_BITS))
         & (row_in_partition < (1 << _ROW_BITS))
     )
@@ -130,6 +132,10 @@ def with_scrape_id(frame: DataFrame) -> DataFrame:
 
 
 def build_fact(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec) -> DataFrame:
-    """The portal's fact table: FACT_COLUMNS, one row per distinct cleaned listing."""
+    """The portal's fact table: FACT_COLUMNS, one row per distinct cleaned listing.
+
+    Rows are dealt to the writing tasks before they get their ids.  A repeated task then
+    numbers and writes its own rows only, whatever order they arrive in.
+    """
     rows = fact_rows(listings, dictionaries, spec).withColumn("price", whole_units(F.col("price")))
-    return with_scrape_id(rows).select(*FACT_COLUMNS)
+    return with_scrape_id(rows.hint("rebalance", "crawl_date")).select(*FACT_COLUMNS)

@@ -56,7 +56,7 @@ def price_changes(daily: DataFrame) -> DataFrame:
     return changed.select(
         *PRODUCT, "crawl_date", "prev_crawl_date", F.col("prev_price").cast("int").alias("prev_price"),
         F.col("price").cast("int").alias("price"),
-        (F.lit(100.0) * (F.col("price") - F.col("prev_price")) / F.col("prev_price")).alias("change_pct"),
+        F.try_divide(F.lit(100.0) * (F.col("price") - F.col("prev_price")), F.col("prev_price")).alias("change_pct"),
     )
 
 
@@ -119,7 +119,7 @@ def brand_price_index(facts: DataFrame) -> DataFrame:
     matched = null_safe_join(current, previous, group + ["product_id", "prev_crawl_date"])
     ratios = matched.groupBy(*group, "crawl_date").agg(
         F.count(F.lit(1)).alias("matched_products"),
-        F.avg(F.ln(F.col("price") / F.col("prev_price"))).alias("log_ratio"),
+        F.avg(F.ln(F.try_divide(F.col("price"), F.col("prev_price")))).alias("log_ratio"),
     )
     chained = null_safe_join(days, ratios, group + ["crawl_date"], "left").select(
         *group, "crawl_date",
@@ -169,7 +169,7 @@ def daily_price_moves(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy(*PRODUCT).orderBy("crawl_date")
     paired = daily.select(*PRODUCT, "crawl_date", "price", F.lag("price").over(w).alias("prev_price"))
     seen = paired.filter(F.col("prev_price").isNotNull())
-    change = F.lit(100.0) * (F.col("price") - F.col("prev_price")) / F.col("prev_price")
+    change = F.try_divide(F.lit(100.0) * (F.col("price") - F.col("prev_price")), F.col("prev_price"))
     return seen.groupBy("portal", "country", "crawl_date").agg(
         F.count(F.lit(1)).alias("repriced_products"),
         F.count_if(F.col("price") > F.col("prev_price")).alias("raised"),

@@ -157,7 +157,7 @@ def brand_price_gap(usd_exact: DataFrame) -> DataFrame:
         "country", "brand",
         a.alias("portal_a_mean_usd"),
         b.alias("portal_b_mean_usd"),
-        (F.lit(100.0) * (a - b) / b).alias("gap_pct"),
+        F.try_divide(F.lit(100.0) * (a - b), b).alias("gap_pct"),
         "a_rows", "b_rows",
     )
 
@@ -192,7 +192,7 @@ def country_price_spread(usd_exact: DataFrame) -> DataFrame:
         F.col("high.country").alias("dearest_country"),
         F.col("low.mean").alias("min_mean_usd"),
         (-F.col("high.neg")).alias("max_mean_usd"),
-        (F.lit(100.0) * (-F.col("high.neg") - F.col("low.mean")) / F.col("low.mean")).alias("spread_pct"),
+        F.try_divide(F.lit(100.0) * (-F.col("high.neg") - F.col("low.mean")), F.col("low.mean")).alias("spread_pct"),
     )
 
 

@@ -84,8 +84,12 @@ def top_brands(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
 
 
 def column_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct gender and category spelling per portal, NULL included."""
-    rows = profiled_listings(spark, source_dir)
+    """Every distinct gender and category spelling per portal, NULL included.
+
+    Repeated rows cannot change a set of values, so portal B's are not removed first.
+    """
+    rows = {spec.name: read_listings(spark, source_dir, spec) for spec in (PORTAL_A, PORTAL_B)}
+    rows[PORTAL_B.name] = rows[PORTAL_B.name].filter(F.col("currency").isNotNull())
     return _union([profiling.vocabulary(f, p, ["gender", "category"]) for p, f in rows.items()])
 
 

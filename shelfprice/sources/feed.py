@@ -52,21 +52,16 @@ def trimmed_body(body: Column) -> Column:
 
 
 def json_kind(field: Column) -> Column:
-    """JSON kind of a parsed field, read from the first character of its JSON text.
+    """JSON kind of a parsed field.
 
     VOID (JSON null), STRING, BOOLEAN, ARRAY, OBJECT, INTEGER or NUMBER (a number with
-    a fraction or exponent); NULL when the field is absent.
+    a fraction or exponent, even a zero one); NULL when the field is absent.
     """
-    js = F.to_json(field)
+    kind = F.regexp_extract(F.schema_of_variant(field), r"^[A-Z]+", 0)
     return (
-        F.when(js.isNull(), F.lit(None).cast("string"))
-        .when(js == "null", F.lit("VOID"))
-        .when(js.startswith('"'), F.lit("STRING"))
-        .when(js.startswith("t") | js.startswith("f"), F.lit("BOOLEAN"))
-        .when(js.startswith("["), F.lit("ARRAY"))
-        .when(js.startswith("{"), F.lit("OBJECT"))
-        .when(js.rlike("^-?[0-9]+$"), F.lit("INTEGER"))
-        .otherwise(F.lit("NUMBER"))
+        F.when(kind == "BIGINT", F.lit("INTEGER"))
+        .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT"), F.when(F.to_json(field).rlike("^-?[0-9]{19,}$"), F.lit("INTEGER")).otherwise(F.lit("NUMBER")))
+        .otherwise(kind)
     )
 
 
@@ -95,9 +90,11 @@ def _as(field: Column, kind_name: str) -> Column:
 def _written_number(trimmed: Column, name: str, kind: Column) -> Column:
     """The characters a numeric field was written with; NULL for other kinds.
 
-    Only numbers pay for the search in the raw text.
+    Only numbers pay for the search in the raw text.  A name that occurs again, as in a
+    nested object, leaves it open which number is meant.
     """
-    return F.when(_is_number(kind), F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1))
+    once = F.regexp_count(trimmed, F.lit(rf'"{name}"\s*:')) == 1
+    return F.when(_is_number(kind) & once, F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1))
 
 
 def _scalar_text(field: Column, written: Column) -> Column:
@@ -222,7 +219,9 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 def land_feed(lines: DataFrame, spec: PortalSpec, path: str, mode: str = "overwrite") -> None:
     """Parse once and write every line, partitioned by outcome (accepted or rejected)."""
-    parse_feed(lines, spec).withColumn("outcome", outcome()).write.mode(mode).partitionBy("outcome").parquet(path)
+    parse_feed(lines, spec).withColumn("outcome", outcome()).write.mode(mode).option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("outcome").parquet(path)
 
 
 def snapshot_day(spec: PortalSpec, crawl_date: Column) -> Column:

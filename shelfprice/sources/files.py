@@ -12,28 +12,19 @@ from pyspark.sql import functions as F
 from shelfprice.operators.dictionaries import DICTIONARY_DDL
 
 
-# Files written per table partition (day): rows of one day are spread over this many
-# hash buckets, so a day's files do not multiply with the number of write tasks.
-FILES_PER_PARTITION_CONF = "shelfprice.write.filesPerPartition"
-DEFAULT_FILES_PER_PARTITION = 16
 
+def balanced(frame: DataFrame, partition_by: str) -> DataFrame:
+    """Cluster rows by table partition before a write, in tasks of a size that adaptive execution picks.
 
-def spread_by_partition(frame: DataFrame, partition_by: str) -> DataFrame:
-    """Cluster rows by (partition value, hash bucket) before a partitioned write.
-
-    Each write task then holds few partition values, so a table partition gets about
-    ``filesPerPartition`` files however many tasks write, and no single task holds a
-    whole (possibly hot) day.
+    Small partitions share a task and a hot one is split over many.
     """
-    buckets = int(frame.sparkSession.conf.get(FILES_PER_PARTITION_CONF, str(DEFAULT_FILES_PER_PARTITION)))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in frame.columns]), F.lit(buckets))
-    return frame.repartition(F.col(partition_by), bucket)
+    return frame.hint("rebalance", partition_by)
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_date", spread: bool = True) -> None:
-    """Replace a whole table (full refresh); ``spread`` clusters rows by day first."""
+    """Replace a whole table (full refresh); ``spread`` balances the write tasks first."""
     if partition_by and spread:
-        frame = spread_by_partition(frame, partition_by)
+        frame = balanced(frame, partition_by)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -46,7 +37,7 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str = "crawl_d
     An empty frame therefore replaces nothing.
     """
     (
-        spread_by_partition(frame, partition_by).write.mode("overwrite")
+        balanced(frame, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -74,9 +65,15 @@ def append_table(frame: DataFrame, path: str, ddl: str, partition_by: str | None
     writer.parquet(path)
 
 
+# Values are written and read unchanged: spaces count, and NULL differs from empty text.
+CSV_VALUES = {
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
+}
+
+
 def write_dictionary_csv(frame: DataFrame, path: str) -> None:
     """One CSV file with a header line and no index column."""
-    frame.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    frame.repartition(1).write.mode("overwrite").options(header=True, **CSV_VALUES).csv(path)
 
 
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +87,7 @@ def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
+        .options(**CSV_VALUES)
         .csv(path)
     )
 

@@ -15,14 +15,14 @@ FEED_DDL = "line_id bigint, feed string, file_name string, line_no int, arrived_
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw feed lines as a stream of the Parquet files in ``folder`` matching ``pattern``.
+    """Raw feed lines as a stream of the Parquet files, or folders of them, in ``folder`` that match ``pattern``.
 
     Files are taken oldest first; ``max_files`` caps the files per micro-batch.
     """
-    reader = spark.readStream.schema(FEED_DDL).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(FEED_DDL)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
@@ -77,10 +77,17 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """All batches written with ``write_batch``; empty when none was written yet."""
     try:
         return spark.read.schema(ddl + ", batch_id bigint").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return spark.createDataFrame([], ddl + ", batch_id bigint")
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Let a table that does not exist yet pass as empty, but no other fault."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class VersionedTable:
     """A keyed table kept as one snapshot per batch: ``<path>/version=<batch_id>``.
 
@@ -96,7 +103,8 @@ class VersionedTable:
     def versions(self) -> list[int]:
         try:
             rows = self.spark.read.parquet(self.path).select("version").distinct().collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return []
         return sorted(r.version for r in rows)
 
