@@ -158,8 +158,9 @@ def _search_cells(index: DataFrame, queries: DataFrame, space: Space, k: int) ->
                 for first in range(0, len(rows) if cell else 0, QUERIES_AT_ONCE):
                     some = rows.iloc[first : first + QUERIES_AT_ONCE]
                     ids = some["vec_id"].to_numpy()
-                    best = cell.search(ids, np.vstack(some["vector"].to_numpy()), some["floor"].to_numpy(), k)
-                    there = best.scores > _LOWEST
+                    floor = some["floor"].to_numpy()
+                    best = cell.search(ids, np.vstack(some["vector"].to_numpy()), floor, k)
+                    there = (best.scores > _LOWEST) & (best.scores >= floor[:, None])
                     yield pd.DataFrame(
                         {
                             "query_id": np.repeat(ids, k)[there.ravel()],
