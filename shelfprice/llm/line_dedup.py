@@ -2,9 +2,9 @@
 
 Equal lines are first reduced to their first occurrence by hash.  The remaining ones get a
 MinHash signature of their character shingles, and lines that agree on a band of it meet.
-There the exact Jaccard similarity of their shingles decides; a line is compared with each
-group found so far only until one of its lines matches, so a dense group costs little.  The
-groups of all tasks are joined by distributed connected components, and the first line of each stays.
+There the exact Jaccard similarity of their shingles decides; lines that have joined a group are
+not compared with it again, so a dense group costs little.  The groups of all tasks are joined by
+distributed connected components, and the first line of each stays.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfprice.llm.byte_bpe import portions
-from shelfprice.llm.frames import Forest, group_bounds, whole_groups
+from shelfprice.llm.frames import group_bounds, whole_groups
 from shelfprice.llm.repeated_text import rolling_hashes
 from shelfprice.operators.components import connected_components
 from shelfprice.session import ensure_checkpoint_dir
@@ -38,15 +38,19 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))}
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """For each line, a hash of every band of its MinHash signature."""
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all lines, and from where to where each line has its own."""
     codes = np.frombuffer("".join(x.ljust(SHINGLE_CHARS, "\0") for x in lines).encode("utf-32-le"), "<u4").astype("u8")
     values = (codes + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
     values ^= values >> np.uint64(29)
-    hashes = (rolling_hashes(values, SHINGLE_CHARS) >> np.uint64(32)).astype("u4")
     ends = np.cumsum([max(len(x), SHINGLE_CHARS) for x in lines])
-    starts = np.r_[0, ends[:-1]]
-    bounds = np.stack([starts, ends - SHINGLE_CHARS + 1], axis=1).ravel()[:-1]
+    return rolling_hashes(values, SHINGLE_CHARS), np.stack([np.r_[0, ends[:-1]], ends - SHINGLE_CHARS + 1], axis=1)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """For each line, a hash of every band of its MinHash signature."""
+    hashes, bounds = shingle_hashes(lines)
+    hashes, bounds = (hashes >> np.uint64(32)).astype("u4"), bounds.ravel()[:-1]
     keys = np.zeros((len(lines), BANDS), "u8")
     for i, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat(hashes * factor, bounds)[::2].astype("u8")
@@ -76,11 +80,36 @@ def signed_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _similar(one: set[str], other: set[str], least: float) -> bool:
-    if min(len(one), len(other)) < least * max(len(one), len(other)):
-        return False
-    both = len(one & other)
-    return both >= least * (len(one) + len(other) - both)
+def similar_links(lines: list[str]) -> list[tuple[int, int]]:
+    """Pairs of similar lines that join all lines which are similar directly or through others.
+
+    A line is compared at once with all that have no group yet, so a dense group is found in
+    few steps, and memory grows with the text alone.
+    """
+    hashes, bounds = shingle_hashes(lines)
+    own = [np.sort(hashes[a:b]) for a, b in bounds.tolist()]
+    own = [x[np.r_[True, x[1:] != x[:-1]]] for x in own]
+    sizes = np.array([len(x) for x in own])
+    codes = np.unique(np.concatenate(own), return_inverse=True)[1]
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(codes), "i4")
+    links, open_lines, rest = [], [], np.arange(len(lines))
+    while len(rest) > bool(not open_lines):
+        if open_lines:
+            line = open_lines.pop()
+        else:
+            line, rest = int(rest[0]), rest[1:]
+            others = np.concatenate([own[x] for x in rest])
+        held[own[line]] = 1
+        both = np.add.reduceat(held[others], np.r_[0, np.cumsum(sizes[rest])[:-1]])
+        held[own[line]] = 0
+        near = both >= SIMILARITY * (sizes[line] + sizes[rest] - both)
+        if near.any():
+            found, rest = rest[near].tolist(), rest[~near]
+            links += [(line, x) for x in found]
+            open_lines += found
+            others = np.concatenate([own[x] for x in rest]) if len(rest) else others[:0]
+    return links
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,17 +119,7 @@ def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, texts = list(zip(frame["doc_id"], frame["line"])), frame["line_text"].tolist()
         links = []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            sets = [shingles(t) for t in texts[start:end]]
-            forest, groups = Forest(len(sets)), {}
-            for i, own in enumerate(sets):
-                mine = [i]
-                for root in list(groups):
-                    match = next((j for j in reversed(groups[root]) if _similar(own, sets[j], SIMILARITY)), None)
-                    if match is not None:
-                        forest.join(i, match)
-                        links.append((*places[start + match], *places[start + i]))
-                        mine = groups.pop(root) + mine
-                groups[forest.root(i)] = mine
+            links += [(*places[start + a], *places[start + b]) for a, b in similar_links(texts[start:end])]
         yield pd.DataFrame(links, columns=["doc_a", "line_a", "doc_b", "line_b"]).astype("int64")
 
 

@@ -250,3 +250,25 @@ def test_next_document_follows_falling_ids(spark):
 def test_edited_copies_are_like_their_documents(spark, sf001):
     rows = multiset_hash.fingerprint_edits(spark, sf001).toPandas()
     assert (rows["near_edited"] > rows["near_next"]).mean() > 0.8
+
+
+def test_lines_of_a_band_are_joined_as_pairwise_comparison_joins_them():
+    rng = random.Random(3)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    lines = ["", "short", "short"]
+    for _ in range(60):  # made-up copies with up to six letters changed
+        copy = list(rng.choice([base, base[::-1]]))
+        for at in rng.sample(range(len(copy)), rng.randrange(7)):
+            copy[at] = "z"
+        lines.append("".join(copy))
+
+    def groups(links):
+        group = list(range(len(lines)))
+        for a, b in links:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    sets = [line_dedup.shingles(x) for x in lines]
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    links = line_dedup.similar_links(lines)
+    assert groups(links) == groups(pairs) and len(links) == len(lines) - len(set(groups(pairs)))
