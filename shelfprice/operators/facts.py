@@ -86,11 +86,11 @@ def cleaned_price(spec: PortalSpec, fail: bool = True) -> tuple[Column, Column]:
     return parsed, F.col("currency")
 
 
-def fact_rows(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec) -> DataFrame:
-    """Distinct cleaned rows with the exact decimal price, before rounding and ids."""
+def cleaned_rows(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec, *more: str) -> DataFrame:
+    """Listings that reach the facts, repeats included, with their exact decimal price and the columns ``more``."""
     mapped = conform(eligible(listings, spec), dictionaries, spec)
     price, currency = cleaned_price(spec)
-    selected = mapped.select(
+    return mapped.select(
         snapshot_day(spec, F.col("crawl_date")).alias("crawl_date"),
         "country",
         F.col("portal_itemid").alias("product_id"),
@@ -99,8 +99,13 @@ def fact_rows(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec)
         "category",
         price.alias("price"),
         currency.alias("currency"),
+        *more,
     )
-    return selected.distinct()
+
+
+def fact_rows(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec) -> DataFrame:
+    """Distinct cleaned rows with the exact decimal price, before rounding and ids."""
+    return cleaned_rows(listings, dictionaries, spec).distinct()
 
 
 def with_scrape_id(frame: DataFrame) -> DataFrame:

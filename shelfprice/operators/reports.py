@@ -20,24 +20,25 @@ def _for(portal: str, value: Column) -> Column:
     return F.when(F.col("portal") == F.lit(portal), value)
 
 
-def cheapest_portal(usd_exact: DataFrame) -> DataFrame:
-    """Per day, country and brand priced by both portals: rounded means and the cheaper one."""
+def portal_means(usd_exact: DataFrame) -> DataFrame:
+    """Each portal's rounded mean price per day, country and brand; NULL for a portal without prices."""
     priced = usd_exact.filter(F.col("brand").isNotNull() & F.col("usd").isNotNull())
-    sums = priced.groupBy("crawl_date", "country", "brand").agg(
-        F.sum(_for(PORTAL_A_NAME, F.col("usd"))).alias("a_sum"),
-        F.count(_for(PORTAL_A_NAME, F.col("usd"))).alias("a_n"),
-        F.sum(_for(PORTAL_B_NAME, F.col("usd"))).alias("b_sum"),
-        F.count(_for(PORTAL_B_NAME, F.col("usd"))).alias("b_n"),
-    )
-    both = sums.filter((F.col("a_n") > 0) & (F.col("b_n") > 0))
-    a = rounded_mean(F.col("a_sum"), F.col("a_n"))
-    b = rounded_mean(F.col("b_sum"), F.col("b_n"))
-    return both.select(
-        "crawl_date", "country", "brand",
-        a.alias("portal_a_mean_usd"),
-        b.alias("portal_b_mean_usd"),
-        F.when(a < b, F.lit(PORTAL_A_NAME)).when(b < a, F.lit(PORTAL_B_NAME)).otherwise(F.lit("tie")).alias("cheapest_portal"),
+    means = (
+        rounded_mean(F.sum(_for(portal, F.col("usd"))), F.count(_for(portal, F.col("usd")))).alias(f"{portal}_mean_usd")
+        for portal in (PORTAL_A_NAME, PORTAL_B_NAME)
     )
+    return priced.groupBy("crawl_date", "country", "brand").agg(*means)
+
+
+def cheaper_portal(a: Column, b: Column) -> Column:
+    return F.when(a < b, F.lit(PORTAL_A_NAME)).when(b < a, F.lit(PORTAL_B_NAME)).otherwise(F.lit("tie"))
+
+
+def cheapest_portal(usd_exact: DataFrame) -> DataFrame:
+    """Per day, country and brand priced by both portals: rounded means and the cheaper one."""
+    a, b = F.col("portal_a_mean_usd"), F.col("portal_b_mean_usd")
+    both = portal_means(usd_exact).filter(a.isNotNull() & b.isNotNull())
+    return both.withColumn("cheapest_portal", cheaper_portal(a, b))
 
 
 def catalogue_size(summary: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfprice.operators import distribution, history, reports
 from shelfprice.operators.facts import conform, eligible
 from shelfprice.operators.pricing import pricing_summary, stack_facts
+from shelfprice.plans import history_store
 from shelfprice.plans.inputs import Inputs, load_inputs
+from shelfprice.session import job_dir
 from shelfprice.settings import PORTAL_A, PORTAL_B
 from shelfprice.sources.feed import snapshot_day
 
@@ -151,10 +153,16 @@ def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumnRenamed("approx_count", "approx_products")
 
 
-def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price periods per product and storefront."""
-    facts = stack_facts(load_inputs(spark, source_dir).facts())
-    return history.price_periods(history.daily_prices(facts))
+def _merged_history(spark: SparkSession, source_dir: str, job: str, target: str | None) -> str:
+    """Merge the source's crawl days into the stored product history; returns its folder."""
+    store = target or job_dir(spark, job, fresh=True)
+    history_store.merge_days(load_inputs(spark, source_dir).facts(), store)
+    return store
+
+
+def product_price_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the source's days into the stored history; return price periods per product and storefront."""
+    return history_store.price_history(spark, _merged_history(spark, source_dir, "product_price_history", target))
 
 
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,9 +171,9 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.price_changes(history.daily_prices(facts))
 
 
-def latest_product_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current state of every product per storefront."""
-    return history.product_state(stack_facts(load_inputs(spark, source_dir).facts()))
+def latest_product_state(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the source's days into the stored history; return every product's current state per storefront."""
+    return history_store.product_state(spark, _merged_history(spark, source_dir, "latest_product_state", target))
 
 
 def new_and_delisted_products(spark: SparkSession, source_dir: str) -> DataFrame:

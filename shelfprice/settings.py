@@ -59,6 +59,7 @@ PORTALS = (PORTAL_A, PORTAL_B)
 DOLLAR_MARKER = "$"
 DOLLARS_PER_KWD = Decimal("3.22")
 DOLLAR_REPAIR_CURRENCY = "KWD"
+DOLLAR_COUNTRY = "kw"
 
 # Local currency code of each storefront country.
 LOCAL_CURRENCY = {"sa": "SAR", "ae": "AED", "kw": "KWD", "qa": "QAR", "bh": "BHD"}
@@ -87,6 +88,9 @@ CATEGORY_ENTRIES = (
 BRAND_TOP_K = 11
 BRAND_ALIASES = {"MAISON AURELLE": "Maison Aurelle"}
 
+# Brand added by default when the dictionary is extended: frequent in portal A, not mapped yet.
+NEW_BRAND_ENTRY = ("Fentor Milano", "Fentor Milano", "Fentor Milano")
+
 # Prototype subset used for quick experiments.
 PROTOTYPE_BRANDS = ("Maison Aurelle", "MAISON AURELLE", "Tessaline")
 PROTOTYPE_COUNTRIES = ("kw", "ae")

@@ -13,12 +13,12 @@ from shelfprice.operators.dictionaries import DICTIONARY_DDL
 
 
 
-def balanced(frame: DataFrame, partition_by: str) -> DataFrame:
+def balanced(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Cluster rows by table partition before a write, in tasks of a size that adaptive execution picks.
 
     Small partitions share a task and a hot one is split over many.
     """
-    return frame.hint("rebalance", partition_by)
+    return frame.hint("rebalance", *partition_by)
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_date", spread: bool = True) -> None:
@@ -31,15 +31,21 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = "crawl_d
     writer.parquet(path)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str = "crawl_date") -> None:
+def day_folder(day) -> str:
+    """Name of a crawl day's partition folder."""
+    return "crawl_date=" + ("__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat())
+
+
+def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Replace only the partitions present in ``frame`` and keep all others.
 
-    An empty frame therefore replaces nothing.
+    Partitions are by crawl day unless named; an empty frame replaces nothing.
     """
+    partition_by = partition_by or ("crawl_date",)
     (
-        balanced(frame, partition_by).write.mode("overwrite")
+        balanced(frame, *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 

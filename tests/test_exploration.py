@@ -48,3 +48,10 @@ def test_shared_and_missing_partition_top_brands(spark, sf01):
     missing = {r.brand for r in exploration.missing_top_brands(spark, sf01).collect()}
     assert not shared & missing
     assert len(shared | missing) == 11
+
+
+def test_raw_feed_shows_undeclared_fields(spark, sf01):
+    found = exploration.explore_raw_feed(spark, sf01)
+    kinds = dict(found.dtypes)
+    assert {"_crawler_rev", "portal_itemid", "sold_out"} <= set(kinds) and kinds["product_name"] == "string"
+    assert found.count() > 0
