@@ -108,17 +108,17 @@ def fact_rows(listings: DataFrame, dictionaries: Dictionaries, spec: PortalSpec)
     return cleaned_rows(listings, dictionaries, spec).distinct()
 
 
-def with_scrape_id(frame: DataFrame) -> DataFrame:
+def with_scrape_id(frame: DataFrame, load_day: str = "crawl_date") -> DataFrame:
     """Attach a non-NULL bigint id that is unique within and across daily loads.
 
-    The id packs the snapshot day, the write partition and the row's position in it.
+    The id packs the day that a load stands for (``load_day``), the write partition and the row's position in it.
     Rows of one day loaded in one write never share a partition position, and loads of
     different days never share a day, so replacing one day keeps every id unique.  A write may
     have up to 2**19 tasks of 2**28 rows, on days from 1970 to 2149; beyond that it fails.
     """
     row_in_partition = F.expr(f"monotonically_increasing_id() & {(1 << 33) - 1}")
     partition = F.spark_partition_id().cast("long")
-    dated = F.unix_date(F.col("crawl_date")).cast("long") + 1
+    dated = F.unix_date(F.col(load_day)).cast("long") + 1
     day = F.coalesce(dated, F.lit(0).cast("long"))
     packed = (
         F.shiftleft(day, _PARTITION_BITS + _ROW_BITS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from shelfprice.sources.feed import STAGING_COLUMNS
 
 
@@ -135,3 +137,13 @@ def ingested_summary_sql() -> str:
     return pricing_summary_sql().replace("FROM portal_a_listings l", f"FROM ({a}) l").replace(
         "FROM portal_b_listings l", f"FROM ({b}) l"
     )
+
+
+def stage_feeds_by_paths_sql(paths: Mapping[str, Sequence[str]]) -> str:
+    """Values at each feed's paths, of lines that are one object with single values there."""
+    feeds = []
+    for feed, own in paths.items():
+        values = ", ".join(f"json_extract_string(j, '{path}') AS c{n}" for n, path in enumerate(own))
+        single = " AND ".join(f"coalesce(json_type(j, '{path}') NOT IN ('ARRAY', 'OBJECT'), true)" for path in own)
+        feeds.append(f"SELECT line_id, feed, {values} FROM ({_classified(feed)}) WHERE json_type(j) = 'OBJECT' AND {single}")
+    return " UNION ALL ".join(feeds)

@@ -10,6 +10,9 @@ with, and strings keep their decoded characters unchanged.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,18 +252,39 @@ def days_filter(spec: PortalSpec, days) -> Column:
     return cond
 
 
-def map_by_paths(lines: DataFrame, paths: list[str], ddl: str, body: str = "body") -> DataFrame:
-    """Bind JSON fields to columns through an ordered list of JSON paths.
+def _number_text(body: Column, field: Column, path: str) -> Column:
+    """The characters a number was written with, found by its field's name and its value.
+
+    If the name has that value in several forms in the line, or the number is a list's element, its plain form.
+    """
+    name = re.findall(r"\.([^.\[]+)", path)[-1]
+    written = F.regexp_extract_all(body, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.array_distinct(F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(field, "$", "double")))
+    return F.when(F.size(same) == 1, F.get(same, F.lit(0))).otherwise(F.to_json(field))
+
+
+def map_by_paths(lines: DataFrame, paths: Sequence[str], columns: Sequence[str], body: str = "body") -> DataFrame:
+    """Bind JSON fields to text columns through an ordered list of JSON paths.
 
-    The i-th path (such as ``$.offer.price``) fills the i-th column of ``ddl``; a path
-    missing from a line gives NULL, and numbers become their text for string columns.
-    Other input columns are kept in front.
+    The n-th path (such as ``$.offer.price`` or ``$.text[0]``) fills the n-th of ``columns``; one that leads
+    nowhere gives NULL, and numbers keep their written text.  Other input columns are kept
+    in front, and ``accepted`` tells whether the body is one JSON object with single values at all paths.
     """
-    columns = [part.strip().split(" ", 1) for part in ddl.split(",")]
     if len(columns) != len(paths):
         raise ValueError(f"{len(paths)} paths for {len(columns)} columns")
-    parsed = lines.withColumn("_v", F.try_parse_json(trimmed_body(F.col(body))))
     keep = [c for c in lines.columns if c != body]
-    return parsed.select(
-        *keep, *[F.try_variant_get(F.col("_v"), path, kind).alias(name) for path, (name, kind) in zip(paths, columns)]
+    trimmed, parsed = F.col("_body"), F.col("_v")
+    objects = lines.withColumn("_body", trimmed_body(F.col(body))).withColumn("_v", F.try_parse_json("_body"))
+    fields = [F.variant_get(parsed, path, "variant") for path in paths]
+    found = [F.to_json(field) for field in fields]
+    accepted = is_one_object(trimmed, parsed)
+    for text in found:
+        accepted = accepted & ~F.coalesce(text.rlike(r"^[\[{]"), F.lit(False))
+    values = [
+        F.when(text.rlike("^[-0-9]"), _number_text(trimmed, field, path)).otherwise(F.try_variant_get(field, "$", "string"))
+        for text, field, path in zip(found, fields, paths)
+    ]
+    return objects.select(
+        *keep, *[value.alias(name) for value, name in zip(values, columns)],
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
     )

@@ -58,13 +58,13 @@ def empty_table(spark: SparkSession, path: str, ddl: str, partition_by: str | No
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a stored table with its declared schema and column order."""
     frame = spark.read.schema(ddl).parquet(path)
-    names = [part.strip().split(" ")[0] for part in ddl.split(",")]
+    names = [part.strip().split(" ")[0] for part in ddl.split(", ")]
     return frame.select(*names)
 
 
 def append_table(frame: DataFrame, path: str, ddl: str, partition_by: str | None = "crawl_date") -> None:
     """Append rows to a table, binding columns by name and coercing them to its types."""
-    typed = frame.select(*[F.col(name).cast(kind).alias(name) for name, kind in (p.strip().split(" ", 1) for p in ddl.split(","))])
+    typed = frame.select(*[F.col(name).cast(kind).alias(name) for name, kind in (p.strip().split(" ", 1) for p in ddl.split(", "))])
     writer = typed.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -17,12 +17,27 @@ def test_paths_map_nested_fields_and_missing_ones(spark):
         [(1, '{"item": {"id": "x1", "offer": {"price": 1250}}, "brand": "B"}'), (2, '{"item": {"id": "x2"}}')],
         "line_id bigint, body string",
     )
-    out = map_by_paths(lines, ["$.item.id", "$.item.offer.price", "$.brand"], "portal_itemid string, price string, brand string")
+    out = map_by_paths(lines, ["$.item.id", "$.item.offer.price", "$.brand"], ["portal_itemid", "price", "brand"])
     rows = {r.line_id: r for r in out.collect()}
     assert (rows[1].portal_itemid, rows[1].price, rows[1].brand) == ("x1", "1250", "B")
     assert (rows[2].portal_itemid, rows[2].price, rows[2].brand) == ("x2", None, None)
 
 
+def test_paths_keep_values_as_written(spark):
+    # Made-up bodies: number forms, another price further in, list elements, and lines that do not fit.
+    bodies = [
+        '{"in": {"price": 7}, "price": 1250.0, "text": ["one", "two"]}', ' {"price": 1.50e3, "text": "plain"}\r',
+        '{"price": " 12 ", "text": [true]}', '{"price": 12345678901234567890.10, "text": []}', '{"price": null}',
+        '{"price": [1]}', '{"price": 1} {"price": 2}', "", None, "[1]",
+    ]
+    lines = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
+    rows = sorted(map_by_paths(lines, ["$.price", "$.text[0]"], ["price", "first"]).collect())
+    assert [tuple(r[1:3]) for r in rows[:5]] == [
+        ("1250.0", "one"), ("1.50e3", None), (" 12 ", "true"), ("12345678901234567890.10", None), (None, None)
+    ]
+    assert [r.accepted for r in rows] == [True] * 5 + [False] * 5
+
+
 def test_csv_dictionary_binds_by_position(spark, scratch):
     path = os.path.join(scratch, "gender_key.csv")
     with open(path, "w") as handle:
