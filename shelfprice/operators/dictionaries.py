@@ -16,6 +16,10 @@ from shelfprice.sources.tables import Dictionaries
 DICTIONARY_COLUMNS = ("canonical", "portal_a_value", "portal_b_value")
 DICTIONARY_DDL = "canonical string, portal_a_value string, portal_b_value string"
 
+#: Violations that an error message names.
+LISTED_PROBLEMS = 20
+
+
 class DictionaryError(ValueError):
     """A dictionary has NULL or repeated keys."""
 
@@ -66,11 +70,12 @@ def key_violations(dictionaries: Dictionaries) -> DataFrame:
 
 def validate(dictionaries: Dictionaries) -> None:
     """Raise ``DictionaryError`` if any dictionary column holds a NULL or a repeat."""
-    problems = key_violations(dictionaries).limit(20).collect()
+    problems = key_violations(dictionaries).limit(LISTED_PROBLEMS + 1).collect()
     if problems:
         listed = "; ".join(
-            f"{r.dictionary}.{r.column_name}={r.value!r} {r.problem} x{r.occurrences}" for r in problems
+            f"{r.dictionary}.{r.column_name}={r.value!r} {r.problem} x{r.occurrences}" for r in problems[:LISTED_PROBLEMS]
         )
+        listed += "; and more" if len(problems) > LISTED_PROBLEMS else ""
         raise DictionaryError(f"dictionary keys violated: {listed}")
 
 
