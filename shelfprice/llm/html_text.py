@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and commas to the elements around it, halved
 at each step up; an element's points are discounted by the share of its text that is
-links.  The best element and siblings that also read like the article are kept, without
-what the page marks as navigation, adverts, notices, forms or comments.  Pages are independent,
+links.  The best element, or the article or main element around it, and siblings that also read
+like the article are kept, without what the page marks as navigation, adverts, notices, forms or
+comments.  Pages are independent,
 so a corpus is one scan without a shuffle.
 """
 
@@ -185,6 +186,7 @@ def main_text(page: str) -> str:
         return (element.points + bonus) * (1 - element.link_chars / max(1, element.chars))
 
     best = max(scored, key=score)
+    best = next((e for e in best.up() if e.tag in ("article", "main")), best)
     enough = max(2.0, score(best) / 5)
     kept = {best}
     for element in scored:

@@ -22,6 +22,13 @@ def test_short_article_and_lists():
     assert main_text(page("<article><h1>Hi</h1><p>Yes.</p><ul><li>one<li>two</ul></article>")) == "Hi\n\nYes.\n\none\n\ntwo"
 
 
+def test_long_nested_article_is_whole():
+    story = [" ".join([PROSE] * 7)] * 10
+    inner = "".join(f"<p>{p}</p>" for p in story)
+    article = f"<article><h1>Headline</h1><p>A short lead.</p><div>{inner}</div><section><p>The end.</p></section></article>"
+    assert main_text(page(article)) == "\n\n".join(["Headline", "A short lead.", *story, "The end."])
+
+
 def test_odd_pages():
     assert main_text("no markup") == "no markup"
     assert main_text("") == main_text("<!-- only") == main_text("<script>x") == ""
