@@ -187,6 +187,14 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert all(r["keep"] for r in quality.classify(documents, labels.limit(0)).collect())
 
 
+def test_a_word_said_over_and_over_is_rejected(spark):
+    word = next(w for w in WORDS if len(w) == 6)
+    rows = [(i, prose(60 + i), "xx") for i in range(120)] + [(200, f"{word} " * 400, "xx"), (201, prose(20) + f"{word} " * 90, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.classify(documents, labels).collect() if not r["keep"]} == {200, 201}
+
+
 def test_packing_is_whole_and_tight(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
