@@ -106,14 +106,15 @@ def as_text(vector: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """Estimated share of paragraphs in common, 0 to 1: twice those shared by those in both."""
     one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
-    half = 1 << (LANE_BITS - 1)
+    half = 1 << LANE_BITS
     apart = subtract_vectors(one, other)
     more = F.element_at(apart, 1)
 
     def squares(x: Column) -> Column:
-        # twice a lane's difference is ``more`` plus a random sign for each paragraph not shared
+        # twice a lane's difference is ``more`` plus a random sign for each paragraph not shared;
+        # the signs add up to little, so they are told from their sum modulo twice a lane's range
         lanes = (F.shiftright(x, 16 * i).bitwiseAND(F.lit((1 << LANE_BITS) - 1)) for i in range(4))
-        signs = (2 * F.when(v >= half, v - 2 * half).otherwise(v) - more for v in lanes)
+        signs = ((2 * v - more + half).bitwiseAND(F.lit(2 * half - 1)) - half for v in lanes)
         return reduce(Column.__add__, (v * v for v in signs))
 
     unshared = F.aggregate(_lanes(apart), F.lit(0).cast("long"), lambda s, x: s + squares(x)) / F.lit(LANES)

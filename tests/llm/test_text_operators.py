@@ -247,6 +247,15 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert all(all(row) for row in checks.collect())
 
 
+def test_likeness_of_a_very_long_text_and_its_half(spark):
+    half, rest = (". ".join(map(str, range(a, a + 20_000))) for a in (0, 20_000))
+    frame = spark.createDataFrame([(f"{half}. {rest}", half)], "whole string, half string")
+    for name in frame.columns:
+        frame = multiset_hash.with_vector(frame, name, f"v_{name}")
+    row = frame.select(multiset_hash.likeness("v_whole", "v_half"), multiset_hash.likeness("v_half", "v_whole")).first()
+    assert row[0] == row[1] == pytest.approx(2 / 3, abs=0.1)
+
+
 def test_next_document_follows_falling_ids(spark):
     ids = DRAW.sample(range(5_000_000), 400) + list(range(100))
     frame = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
