@@ -1,23 +1,29 @@
 """Removal of passages that occur more than once anywhere in a corpus.
 
 A window is a string of ``LENGTH`` bytes; every byte covered by a window that also starts
-elsewhere is repeated.  Equal windows choose the same anchor, the string of ``ANCHOR`` bytes in
+elsewhere is repeated.  Equal windows choose the same anchor, the string of a quarter of their length in
 them with the smallest hash, so windows are handled in runs that share an anchor:
 
 1. Runs that are equal as a whole are counted by hash, which settles most copies without
    moving their text, however many there are.
-2. Of the other runs, those whose anchor occurs in different surroundings meet by anchor.  Each
+2. Of the other runs, those whose anchor occurs in different surroundings meet by anchor.  If it
+   does in more than ``CROWD``, its windows are first dealt anew by a longer anchor, at last by the
+   whole window, so that no task gets more than a bounded number of runs for one anchor.  Each
    task builds a Burrows-Wheeler transform (BWT) per shard of what it got and merges these.  Letters of
-   the transform are strings of ``LETTER`` bytes, one starting at each byte, and a letter's
+   the transform are strings of an eighth of a window, one starting at each byte, and a letter's
    successor starts where it ends; eight letters make a window.  The merge starts from any
    interleave of the shards' suffixes and refines it letter by letter, by a stable pass over
    the letters before them.  It never compares suffixes again.  Where a boundary first appears is the
    common prefix of neighbours, so suffixes without one after eight passes are equal windows.
+
+Windows can also be a number of words, however long these are and whatever space is between them.
+Each word is then coded by a hash of ``CODE_BYTES`` bytes, and the codes are searched like text.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +39,15 @@ from shelfprice.session import ensure_checkpoint_dir
 from shelfprice.sources.tables import read_table
 
 LENGTH = 400
-ANCHOR = 100
-LETTER = 50
+#: Letters of a window; a power of two.
+LETTERS = 8
+CODE_BYTES = 8
+#: Different runs of one anchor that are compared in one task at most.
+CROWD = 500
+#: Texts whose runs are listed together.
+RUN_ROWS = 200
+#: A word, or a character of a script that puts no space between words (Thai, Lao, Chinese, Japanese), in UTF-8.
+_WORD = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|(?:[^\s\xe0\xe3-\xe9]|\xe0(?![\xb8-\xbb]))+")
 #: Bytes of a text that are looked at together, and suffixes of one shard.
 STRETCH = 1 << 20
 SHARD_SUFFIXES = 1 << 20
@@ -65,13 +78,17 @@ def byte_hashes(data: bytes, length: int) -> np.ndarray:
     return rolling_hashes(_BYTE_VALUES[np.frombuffer(data, "u1")], length)
 
 
-def window_runs(text: bytes) -> Iterator[tuple[int, int, int, int]]:
+def word_codes(text: bytes) -> bytes:
+    return b"".join(map(xxhash.xxh3_64_digest, _WORD.findall(text)))
+
+
+def window_runs(text: bytes, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, int]]:
     """(anchor hash, hash of the run's text, first and last window start) for runs of windows."""
-    for offset in range(0, len(text) - LENGTH + 1, STRETCH):
-        part = text[offset : offset + STRETCH + LENGTH - 1]
-        hashes = byte_hashes(part, ANCHOR)
+    for offset in range(0, len(text) - length + 1, STRETCH):
+        part = text[offset : offset + STRETCH + length - 1]
+        hashes = byte_hashes(part, anchor_length)
         least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype="u8")
-        size, span = 1, LENGTH - ANCHOR + 1
+        size, span = 1, length - anchor_length + 1
         while 2 * size <= span:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
@@ -80,7 +97,7 @@ def window_runs(text: bytes) -> Iterator[tuple[int, int, int, int]]:
         anchors = hashes[(least[firsts] & np.uint64(0xFFFFFFFF)).astype("i8")].view("i8").tolist()
         firsts = [*firsts.tolist(), len(least)]
         for anchor, first, end in zip(anchors, firsts, firsts[1:]):
-            run = xxhash.xxh3_64_intdigest(part[first : end + LENGTH - 1]) - (1 << 63)
+            run = xxhash.xxh3_64_intdigest(part[first : end + length - 1]) - (1 << 63)
             yield anchor, run, offset + first, offset + end - 1
 
 
@@ -103,7 +120,7 @@ class Transform:
         """
         rank = np.unique(letters, return_inverse=True)[1].astype("i8")
         jump, seen = following, 1
-        while seen < LENGTH // LETTER:
+        while seen < LETTERS:
             pair = rank * (len(rank) + 1) + np.where(jump < 0, 0, rank[jump] + 1)
             rank = np.unique(pair, return_inverse=True)[1].astype("i8")
             jump, seen = np.where(jump < 0, -1, jump[jump]), 2 * seen
@@ -116,7 +133,7 @@ class Transform:
         source = np.repeat([False, True], sizes)
         block = np.zeros(sum(sizes), "i8")
         before = np.empty(sum(sizes), self.before.dtype)
-        for _ in range(LENGTH // LETTER):
+        for _ in range(LETTERS):
             before[~source], before[source] = self.before, other.before
             order = np.argsort(before, kind="stable")  # each suffix moves to where it is longer by a letter
             source, block, letters = source[order], block[order], before[order]
@@ -127,23 +144,23 @@ class Transform:
         return Transform(before, place, block)
 
 
-def shard_transform(texts: list[bytes], first_place: int) -> Transform:
+def shard_transform(texts: list[bytes], first_place: int, letter: int) -> Transform:
     """Transform of all strings of letters in ``texts``, each ended by letter 0."""
     letters, following, preceding, places = [], [], [], []
     at = 0
     for text in texts:
-        own = byte_hashes(text, LETTER) | np.uint64(1)
-        here = np.arange(at, at + len(own) + LETTER)  # the last ones are the ends
-        letters += [own, np.zeros(LETTER, "u8")]
-        following.append(np.where(here < at + len(own), here + LETTER, -1))
-        preceding.append(np.where(here >= at + LETTER, here - LETTER, -1))
-        places.append(np.r_[first_place + np.arange(len(own)), np.full(LETTER, -1)])
+        own = byte_hashes(text, letter) | np.uint64(1)
+        here = np.arange(at, at + len(own) + letter)  # the last ones are the ends
+        letters += [own, np.zeros(letter, "u8")]
+        following.append(np.where(here < at + len(own), here + letter, -1))
+        preceding.append(np.where(here >= at + letter, here - letter, -1))
+        places.append(np.r_[first_place + np.arange(len(own)), np.full(letter, -1)])
         first_place += len(text)
         at += len(here)
     return Transform.of(*map(np.concatenate, (letters, following, preceding, places)))
 
 
-def repeated_starts(texts: list[bytes], shard_suffixes: int = SHARD_SUFFIXES) -> np.ndarray:
+def repeated_starts(texts: list[bytes], shard_suffixes: int = SHARD_SUFFIXES, length: int = LENGTH) -> np.ndarray:
     """Where windows start, in the concatenated texts, that occur more than once in them."""
     shards: list[tuple[int, Transform]] = []
     some, size, first, offset = [], 0, 0, 0
@@ -152,7 +169,7 @@ def repeated_starts(texts: list[bytes], shard_suffixes: int = SHARD_SUFFIXES) ->
         size += len(text)
         offset += len(text)
         if size >= shard_suffixes or k == len(texts) - 1:
-            level, merged = 0, shard_transform(some, first)
+            level, merged = 0, shard_transform(some, first, length // LETTERS)
             while shards and (shards[-1][0] == level or k == len(texts) - 1):
                 merged = shards.pop()[1].merge(merged)
                 level += 1
@@ -163,29 +180,29 @@ def repeated_starts(texts: list[bytes], shard_suffixes: int = SHARD_SUFFIXES) ->
     merged = shards[0][1]
     ends = np.cumsum([len(t) for t in texts])
     text_end = ends[np.searchsorted(ends, np.maximum(merged.place, 0), side="right")]
-    whole = (merged.place >= 0) & (merged.place + LENGTH <= text_end)
+    whole = (merged.place >= 0) & (merged.place + length <= text_end)
     place, block = merged.place[whole], merged.block[whole]
     same = block[1:] == block[:-1]
     return np.sort(place[np.r_[same, False] | np.r_[False, same]])
 
 
-def _meeting_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _meeting_runs(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Repeated windows among the runs of one task, as spans of their documents.
 
     Rows arrive by anchor; as many anchors as make a shard are searched together.
     """
     for frame in whole_groups(frames, "anchor"):
         ends = group_bounds(frame["anchor"].to_numpy())[1:]
-        sizes = np.cumsum(frame["run_text"].map(len).to_numpy())
+        sizes = np.cumsum(frame["text"].map(len).to_numpy())
         start = 0
         for end in ends[np.r_[np.diff(sizes[ends - 1] // SHARD_SUFFIXES) > 0, True]].tolist():
-            yield _repeated_spans(frame.iloc[start:end])
+            yield _repeated_spans(frame.iloc[start:end], length)
             start = end
 
 
-def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
-    texts = rows["run_text"].tolist()
-    starts = repeated_starts(texts)
+def _repeated_spans(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    texts = rows["text"].tolist()
+    starts = repeated_starts(texts, length=length)
     offsets = np.cumsum([0, *map(len, texts)])
     row = np.searchsorted(offsets, starts, side="right") - 1
     cuts = 1 + np.flatnonzero((starts[1:] != starts[:-1] + 1) | (row[1:] != row[:-1]))
@@ -200,83 +217,122 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def repeated_windows(documents: DataFrame) -> DataFrame:
+def repeated_windows(documents: DataFrame, words: int = 0) -> DataFrame:
     """(``doc_id``, ``first``, ``last``): starts of windows that also occur elsewhere.
 
-    ``documents`` has a unique ``doc_id`` and ``text``.
+    ``documents`` has a unique ``doc_id`` and ``text``.  With ``words``, windows are so many words, and starts
+    count bytes of the text's ``word_codes``.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    length = words * CODE_BYTES or LENGTH
+    named = documents.filter("doc_id is not null")
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            rows = [(i, *run) for i, t in zip(ids, texts) if t.is_valid for run in window_runs(t.as_buffer().to_pybytes())]
-            columns = np.array(rows, "i8").reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "run", "first", "last"])
-
-    found = documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(
-        runs, "doc_id long, anchor long, run long, first long, last long"
-    ).checkpoint()
-    own = F.struct("doc_id", "first", "last")
-    kinds = found.groupBy("anchor", "run").agg(F.min(own).alias("sample"), F.count(F.lit(1)).alias("n"))
-    kinds = kinds.checkpoint()
-    copies = found.join(kinds.filter("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
-
-    met = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
-    wanted = kinds.join(met, "anchor", "left_semi").select("sample.*", "anchor")
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    texts = documents.filter("doc_id is not null").join(by_document, "doc_id").withColumn("bytes", F.encode("text", "UTF-8"))
-    run_text = F.substring("bytes", F.col("own.first").cast("int") + 1, (F.col("own.last") - F.col("own.first")).cast("int") + LENGTH)
-    meeting = texts.select("doc_id", "bytes", F.explode("runs").alias("own")).select(
-        "doc_id", "own.anchor", "own.first", run_text.alias("run_text")
-    )
-    partial = meeting.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first").mapInPandas(
-        _meeting_runs, "doc_id long, first long, last long"
-    )
-    return copies.select("doc_id", "first", "last").union(partial)
-
-
-def covered_spans(starts) -> list[tuple[int, int]]:
-    """Maximal runs of bytes (from, to) covered by windows that start in the given ranges."""
+    @F.arrow_udf(BinaryType())
+    def codes(texts: pa.Array) -> pa.Array:
+        return pa.array([word_codes(t.as_buffer().to_pybytes()) if t.is_valid else None for t in texts], pa.binary())
+
+    data = codes("text") if words else F.encode("text", "UTF-8")
+
+    def runs(texts: DataFrame, anchor: int) -> DataFrame:
+        """Runs of windows in ``text``, which starts at byte ``first`` of its document."""
+
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), RUN_ROWS):
+                    part = batch.slice(at, RUN_ROWS)
+                    own = zip(part.column("doc_id").to_pylist(), part.column("first").to_pylist(), part.column("text"))
+                    rows = [
+                        (i, key, run, start + first, start + last)
+                        for i, start, t in own if t.is_valid
+                        for key, run, first, last in window_runs(t.as_buffer().to_pybytes(), length, anchor)
+                    ]
+                    columns = np.array(rows, "i8").reshape(-1, 5).T
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "run", "first", "last"])
+
+        return texts.select("doc_id", "first", "text").mapInArrow(
+            found, "doc_id long, anchor long, run long, first long, last long"
+        ).checkpoint()
+
+    def run_texts(wanted: DataFrame) -> DataFrame:
+        by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+        texts = named.join(by_document, "doc_id").withColumn("bytes", data)
+        text = F.substring("bytes", F.col("own.first").cast("int") + 1, (F.col("own.last") - F.col("own.first")).cast("int") + length)
+        return texts.select("doc_id", "bytes", F.explode("runs").alias("own")).select(
+            "doc_id", "own.anchor", "own.first", text.alias("text")
+        )
+
+    result = []
+    texts = named.select("doc_id", F.lit(0).cast("long").alias("first"), (data if words else F.col("text")).alias("text"))
+    for anchor in (length // 4, length * 7 // 8, length):
+        found = runs(texts, anchor)
+        own = F.struct("doc_id", "first", "last")
+        kinds = found.groupBy("anchor", "run").agg(F.min(own).alias("sample"), F.count(F.lit(1)).alias("n")).checkpoint()
+        copies = found.join(kinds.filter("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
+        result.append(copies.select("doc_id", "first", "last"))
+        if anchor == length:
+            break  # windows with an anchor of this length are equal
+        anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+        few, many = (anchors.filter(F.col("kinds") <= CROWD), anchors.filter(F.col("kinds") > CROWD))
+        meeting = run_texts(kinds.join(few.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"))
+        result.append(
+            meeting.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first").mapInPandas(
+                functools.partial(_meeting_runs, length=length), "doc_id long, first long, last long"
+            )
+        )
+        if many.isEmpty():
+            break
+        texts = run_texts(kinds.join(many.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"))
+    return functools.reduce(DataFrame.union, result)
+
+
+def covered_spans(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """Maximal runs (from, to) covered by windows that start in the given ranges."""
     spans: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in starts or ()):
+    for first, last in sorted(starts):
         if spans and first <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], last + LENGTH)
+            spans[-1][1] = max(spans[-1][1], last + length)
         else:
-            spans.append([first, last + LENGTH])
+            spans.append([first, last + length])
     return [(a, b) for a, b in spans]
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def covered_words(text: bytes, starts: list[tuple[int, int]], words: int) -> list[tuple[int, int]]:
+    """The same as runs of bytes, for windows of ``words`` words that start in ranges of the text's codes."""
+    whole = ((-(-first // CODE_BYTES), last // CODE_BYTES) for first, last in starts)
+    spans = covered_spans([(first, last) for first, last in whole if first <= last], words)
+    places = [m.span() for m in _WORD.finditer(text)] if spans else []
+    return [(places[a][0], places[b - 1][1]) for a, b in spans]
+
+
+def without_repeats(documents: DataFrame, words: int = 0) -> DataFrame:
     """``documents`` with ``kept``, the bytes of ``text`` outside all repeats, and ``removed``.
 
     ``removed`` lists the maximal removed runs as (``first``, ``last``) byte, counted from 0.  All
     occurrences of a repeat go.  A NULL text counts as empty; rows without a ``doc_id`` stay
-    as they are.
+    as they are.  A repeat has at least ``LENGTH`` bytes or, if given, ``words`` words.
     """
-    windows = repeated_windows(documents).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
-
-    @F.arrow_udf(_SPANS)
-    def removed(starts: pa.Array) -> pa.Array:
-        rows = [[{"first": a, "last": b - 1} for a, b in covered_spans(s)] for s in starts.to_pylist()]
-        return pa.array(rows, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
+    windows = repeated_windows(documents, words).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
 
-    @F.arrow_udf(BinaryType())
-    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for text, gone in zip(texts, spans.to_pylist()):
+    @F.arrow_udf(f"struct<removed: {_SPANS}, kept: binary>")
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        removed, kept = [], []
+        for text, own in zip(texts, starts.to_pylist()):
             data, at, parts = text.as_buffer().to_pybytes() if text.is_valid else b"", 0, []
-            for span in gone or ():
-                parts.append(data[at : span["first"]])
-                at = span["last"] + 1
-            rows.append(b"".join([*parts, data[at:]]))
-        return pa.array(rows, pa.binary())
+            own = [(s["first"], s["last"]) for s in own or ()]
+            spans = covered_words(data, own, words) if words else covered_spans(own, LENGTH)
+            for first, end in spans:
+                parts.append(data[at:first])
+                at = end
+            removed.append([{"first": first, "last": end - 1} for first, end in spans])
+            kept.append(b"".join([*parts, data[at:]]))
+        spans_type = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+        return pa.StructArray.from_arrays([pa.array(removed, spans_type), pa.array(kept, pa.binary())], ["removed", "kept"])
 
     # the same rows as in repeated_windows, so that their shuffle can be shared
     named = documents.filter("doc_id is not null").join(windows, "doc_id", "left")
     unnamed = documents.filter("doc_id is null").withColumn("_starts", F.lit(None).cast(windows.schema["_starts"].dataType))
-    joined = named.unionByName(unnamed).withColumn("removed", removed("_starts")).drop("_starts")
-    return joined.withColumn("kept", kept("text", "removed"))
+    joined = named.unionByName(unnamed).withColumn("_cut", cut("text", "_starts"))
+    return joined.select(*documents.columns, "_cut.removed", "_cut.kept")
 
 
 @F.arrow_udf(StringType())

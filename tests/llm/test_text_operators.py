@@ -215,10 +215,10 @@ def test_bin_completion_beats_best_fit():
     assert len(packing.complete_bins(lengths, 15)) == 2
 
 
-def test_repeated_passages(spark, documents, texts):
+def assert_without_repeats(rows, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[p : p + 400] for b in data.values() for p in range(len(b) - 399))
-    for row in repeated_text.without_repeats(documents).collect():
+    for row in rows:
         own = data[row["doc_id"]]
         gone = np.zeros(len(own), bool)
         for p in range(len(own) - 399):
@@ -227,6 +227,26 @@ def test_repeated_passages(spark, documents, texts):
         assert len(row["removed"]) == (np.diff(np.r_[0, gone.astype(int)]) == 1).sum()
 
 
+def test_repeated_passages(documents, texts):
+    assert_without_repeats(repeated_text.without_repeats(documents).collect(), texts)
+
+
+def test_passages_of_an_anchor_that_many_share(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWD", 3)
+    common, longer = prose(200)[:350], prose(200)[:420]
+    texts = {i: prose(40) + (common if i % 2 else longer) + prose(40) for i in range(40)}
+    compare = repeated_text._meeting_runs
+
+    def compare_few(frames, length):
+        frames = list(frames)
+        assert all(f["anchor"].value_counts().max() <= 3 for f in frames if len(f))
+        return compare(iter(frames), length)
+
+    monkeypatch.setattr(repeated_text, "_meeting_runs", compare_few)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert_without_repeats(repeated_text.without_repeats(frame).collect(), texts)
+
+
 def test_merged_transforms_find_what_one_finds():
     parts = [bytes(DRAW.choices(b"ab", k=900)) for _ in range(3)]
     texts = [parts[0], parts[1][:500], parts[0][50:700], b"a" * 1200, parts[2], parts[2][200:] + parts[1], parts[1][30:450]]
