@@ -247,6 +247,15 @@ def test_passages_of_an_anchor_that_many_share(spark, monkeypatch):
     assert_without_repeats(repeated_text.without_repeats(frame).collect(), texts)
 
 
+def test_repeated_passages_by_words(spark):
+    short, passage = ([f"{c}{i}" for i in range(n)] for c, n in (("s", 50), ("p", 51)))
+    chinese = "".join(chr(0x4E00 + i) for i in range(51))
+    texts = [f"a {' '.join(passage)} b {' '.join(short)} c", "\n".join(["d", *passage, "e", *short, "f"]), f"x{chinese}y", f"{chinese} z", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["kept"].decode() for r in repeated_text.without_repeats(frame, words=51).collect()}
+    assert rows == {0: f"a  b {' '.join(short)} c", 1: "\n".join(["d", "", "e", *short, "f"]), 2: "xy", 3: " z", 4: ""}
+
+
 def test_merged_transforms_find_what_one_finds():
     parts = [bytes(DRAW.choices(b"ab", k=900)) for _ in range(3)]
     texts = [parts[0], parts[1][:500], parts[0][50:700], b"a" * 1200, parts[2], parts[2][200:] + parts[1], parts[1][30:450]]
