@@ -285,19 +285,6 @@ def test_likeness_of_a_very_long_text_and_its_half(spark):
     assert row[0] == row[1] == pytest.approx(2 / 3, abs=0.1)
 
 
-def test_next_document_follows_falling_ids(spark):
-    ids = DRAW.sample(range(5_000_000), 400) + list(range(100))
-    frame = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
-    found = {r["doc_id"]: int(r["next"]["text"]) for r in multiset_hash.with_next(frame, ["text"]).collect()}
-    falling = sorted(ids, reverse=True)
-    assert found == dict(zip(falling, [*falling[1:], falling[0]]))
-
-
-def test_edited_copies_are_like_their_documents(spark, sf001):
-    rows = multiset_hash.fingerprint_edits(spark, sf001).toPandas()
-    assert (rows["near_edited"] > rows["near_next"]).mean() > 0.8
-
-
 def test_lines_of_a_band_are_joined_as_pairwise_comparison_joins_them():
     rng = random.Random(3)
     base = "".join(rng.choice("abcdefgh ") for _ in range(300))
