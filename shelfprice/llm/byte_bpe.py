@@ -2,7 +2,7 @@
 
 Encoding never leaves the text's row, so a corpus of any size is one scan without a
 shuffle.  Within a task, a stretch of text between white space is encoded once and
-remembered in a bounded cache, as most stretches of a corpus repeat; new ones are encoded together.
+remembered in a cache of bounded size, as most stretches of a corpus repeat; new ones are encoded together.
 
 A piece is merged with a segment tree over its byte positions.  Leaf ``i`` holds the rank
 of the pair that starts at byte ``i``; every inner node holds the smallest rank below it
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -30,7 +31,9 @@ from shelfprice.sources.tables import read_table
 #: How the rank files' vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_STRETCHES = 800_000
+#: Memory that a worker process may spend on remembered stretches, and what one takes besides its text.
+CACHE_BYTES = 96 << 20
+_ENTRY_BYTES = 240
 _NO_PAIR = 1 << 62
 
 
@@ -157,17 +160,20 @@ def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, pairs: PairRanks) ->
 class StretchCache(dict):
     """Packed ids by stretch of text; encodes missing ones together, and starts anew when full."""
 
-    def __init__(self, encode_all, limit: int = CACHED_STRETCHES):
+    def __init__(self, encode_all, limit: int = CACHE_BYTES):
         super().__init__()
-        self.encode_all, self.limit = encode_all, limit
+        self.encode_all, self.limit, self.size = encode_all, limit, 0
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as stretches."""
         wanted = set().union(*texts)
-        if len(self) + len(wanted) > self.limit:
+        if self.size > self.limit:
             self.clear()
+            self.size = 0
         missing = [s for s in wanted if s not in self]
-        self.update(zip(missing, self.encode_all(missing)))
+        found = self.encode_all(missing)
+        self.update(zip(missing, found))
+        self.size += _ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, found))
         return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
 
 
@@ -270,6 +276,27 @@ def packed_ids(lists: pa.Array) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
+def round_trip(text: Column | str, rank_path: str) -> Column:
+    """Encode a text column, decode its ids again, and return a struct with the digests of both.
+
+    ``n_tokens``, ``ids_sha256`` of the ids as packed by :func:`packed_ids`, and ``decoded_sha256`` of the decoded
+    bytes.  Neither ids nor bytes leave the worker, and each text is encoded once.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        own, counts, ids, decoded = codec(rank_path), [], [], []
+        for some in portions(texts.to_pylist()):
+            for packed in own.encode(some):
+                counts.append(len(packed) // 4)
+                ids.append(hashlib.sha256(packed).hexdigest())
+                decoded.append(hashlib.sha256(own.decode(np.frombuffer(packed, "<u4").tolist())).hexdigest())
+        columns = [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def encode_round_trip(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -279,10 +306,5 @@ def encode_round_trip(
     ``decoded_sha256`` of the decoded bytes.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    ids = read_table(spark, source_dir, "documents").select("doc_id", encode("text", path).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", path), 256).alias("decoded_sha256"),
-    )
+    documents = read_table(spark, source_dir, "documents")
+    return documents.select("doc_id", round_trip("text", path).alias("digests")).select("doc_id", "digests.*")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from shelfprice.llm.byte_bpe import StretchCache, id_lists, packed_ids, portions
+from shelfprice.llm.byte_bpe import StretchCache, id_lists, portions
 from shelfprice.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -67,13 +68,16 @@ def tokenize(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        known, end = _word_ids(vocabulary_path), np.array([end_id], "<u4").tobytes()
-        packed = (ids for some in portions(texts.to_pylist()) for ids in known.encode([_words(t) for t in some]))
-        return id_lists([ids + end for ids in packed])
+        return id_lists([ids for some in portions(texts.to_pylist()) for ids in _encode(some, vocabulary_path, end_id)])
 
     return documents.withColumn("ids", ids("text"))
 
 
+def _encode(texts: list[str], vocabulary_path: str, end_id: int) -> list[bytes]:
+    end = np.array([end_id], "<u4").tobytes()
+    return [ids + end for ids in _word_ids(vocabulary_path).encode([_words(t) for t in texts])]
+
+
 def _words(text: str) -> list[str]:
     """What white space separates; str.split() also splits at four control characters."""
     return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
@@ -89,6 +93,32 @@ def cut(tokenized: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
+def measured_pieces(
+    documents: DataFrame, vocabulary_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
+    """The pieces of :func:`cut` with ``doc_id`` and a checksum ``ids_crc32`` in place of their ids.
+
+    Packing needs no more than that, so the ids never leave the worker that makes them.
+    """
+    kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+
+    @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
+    def measured(texts: pa.Array) -> pa.Array:
+        sizes, starts, lengths, checksums = [], [], [], []
+        for some in portions(texts.to_pylist()):
+            for ids in _encode(some, vocabulary_path, end_id):
+                own = range(0, len(ids), 4 * size)
+                sizes.append(len(own))
+                starts += [at // 4 for at in own]
+                lengths += [min(len(ids) - at, 4 * size) // 4 for at in own]
+                checksums += [zlib.crc32(ids[at : at + 4 * size]) for at in own]
+        columns = [[at // size for at in starts], starts, lengths, checksums]
+        pieces = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pieces)
+
+    return documents.select("doc_id", F.explode(measured("text")).alias("piece")).select("doc_id", "piece.*")
+
+
 def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     """Bins of indexes: each piece, longest first, goes where it leaves the least room."""
     bins: list[list[int]] = []
@@ -246,7 +276,4 @@ def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    pieces = cut(tokenize(documents.select("doc_id", "text"), path)).select(
-        "doc_id", "piece", "start", "length", F.crc32(packed_ids("ids")).alias("ids_crc32")
-    )
-    return pack(pieces)
+    return pack(measured_pieces(documents, path))

@@ -1,7 +1,9 @@
 """Each operator against a brute-force version, on small made-up texts with odd rows."""
 
+import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -64,6 +66,19 @@ def test_bpe_matches_the_reference_encoder_and_decodes(spark, documents, texts):
     for row in rows.select("*", byte_bpe.decode("ids", path).alias("bytes")).collect():
         assert row["ids"] == known.encode_ordinary(texts[row["doc_id"]] or "")
         assert row["bytes"] == (texts[row["doc_id"]] or "").encode()
+    digests = documents.select("doc_id", byte_bpe.round_trip("text", path).alias("found")).select("doc_id", "found.*")
+    for row in digests.collect():
+        text = texts[row["doc_id"]] or ""
+        ids = known.encode_ordinary(text)
+        packed = np.array(ids, "<u4").tobytes()
+        assert tuple(row)[1:] == (len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_full_caches_start_anew():
+    cache = byte_bpe.StretchCache(lambda stretches: [s.encode() for s in stretches], limit=1000)
+    for i in range(50):
+        assert cache.encode([[f"{i}", "same"], ["same"]]) == [f"{i}same".encode(), b"same"]
+    assert len(cache) < 10
 
 
 def test_scalar_and_joint_merges_agree():
@@ -200,6 +215,10 @@ def test_packing_is_whole_and_tight(documents, texts):
     tokenizer = Tokenizer.from_file(path)
     pieces = packing.cut(packing.tokenize(documents, path), 64).select("doc_id", "piece", "start", "length", "ids")
     rows = packing.pack(pieces, 64).toPandas().sort_values(["doc_id", "piece"])
+    measured = packing.measured_pieces(documents, path, 64).toPandas().sort_values(["doc_id", "piece"], ignore_index=True)
+    same = ["doc_id", "piece", "start", "length"]
+    assert measured[same].equals(rows[same].reset_index(drop=True).astype(measured[same].dtypes))
+    assert measured["ids_crc32"].tolist() == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in rows["ids"]]
     for i, text in texts.items():
         ids = np.concatenate(rows.loc[rows["doc_id"] == i, "ids"].to_list()).tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
