@@ -24,13 +24,14 @@ def discount_percent(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def brand_normal_form(values: Column) -> Column:
+def brand_normal_form(values: Column, once: bool = False) -> Column:
     """NFKC, full case folding, then white space trimmed and collapsed.
 
     Spark has no built-in NFKC normalisation or full case folding, so this is an
     Arrow-batched pandas UDF; callers apply it to distinct spellings only.  The
     function is built here so that it is shipped to Python workers by value and
-    needs nothing from this package there.
+    needs nothing from this package there.  With ``once``, later filters on the result stay
+    behind it; Spark would otherwise evaluate it for them on the rows before the distinct.
     """
 
     def normalise(batch: pd.Series) -> pd.Series:
@@ -44,4 +45,5 @@ def brand_normal_form(values: Column) -> Column:
 
         return batch.map(one)
 
-    return F.pandas_udf(normalise, StringType())(values)
+    normal = F.pandas_udf(normalise, StringType())
+    return (normal.asNondeterministic() if once else normal)(values)

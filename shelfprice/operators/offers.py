@@ -32,29 +32,47 @@ def with_usd(rows: DataFrame, rates: DataFrame, spec: PortalSpec, fail: bool = T
     return rows.join(rates, "country", "left").withColumn("usd", to_usd(whole_units(price), F.col("units_per_usd")))
 
 
-def product_overlap(listings: Mapping[str, DataFrame], dictionaries: Dictionaries, rates: DataFrame) -> DataFrame:
-    """Products that both portals price, by day, country, brand, category and normalised name.
+def normal_names(listings: Mapping[str, DataFrame]) -> DataFrame:
+    """(``listed_name``, ``product_name``): every distinct name on the portals and its normal form, without empty ones.
 
-    Each portal counts with its distinct ids and lowest price.
+    Only distinct names pass through Python, however often they are listed.
     """
+    names = None
+    for frame in listings.values():
+        own = frame.select(F.col("product_name").alias("listed_name"))
+        names = own if names is None else names.union(own)
+    names = names.filter(F.col("listed_name").isNotNull()).distinct()
+    return names.withColumn("product_name", brand_normal_form(F.col("listed_name"), once=True)).filter("product_name != ''")
+
+
+def priced_products(listings: Mapping[str, DataFrame], dictionaries: Dictionaries, rates: DataFrame) -> DataFrame:
+    """Each product id's lowest dollar price by portal, day, country, brand, category and normalised name."""
     priced = None
     for spec in (PORTAL_A, PORTAL_B):
         rows = with_usd(mapped_listings(listings[spec.name], dictionaries, spec), rates, spec).filter("usd is not null")
-        named = rows.filter(F.col("product_name").isNotNull()).groupBy(*PRODUCT_KEYS, "portal_itemid").agg(F.min("usd").alias("usd"))
-        named = named.withColumn("portal", F.lit(spec.name))
-        priced = named if priced is None else priced.unionByName(named)
-    priced = priced.withColumn("product_name", brand_normal_form(F.col("product_name"))).filter("product_name != ''")
+        own = rows.groupBy(*PRODUCT_KEYS, "portal_itemid").agg(F.min("usd").alias("usd")).withColumn("portal", F.lit(spec.name))
+        priced = own if priced is None else priced.unionByName(own)
+    priced = priced.withColumnRenamed("product_name", "listed_name")
+    return priced.join(normal_names(listings), "listed_name").drop("listed_name")
+
+
+def by_portal() -> list[Column]:
+    """Each portal's distinct ids and lowest price, for an aggregation of ``priced_products``."""
 
     def of(spec: PortalSpec, column: str) -> Column:
         return F.when(F.col("portal") == spec.name, F.col(column))
 
+    ids = [F.count_distinct(of(s, "portal_itemid")).alias(f"{s.name}_ids") for s in (PORTAL_A, PORTAL_B)]
+    return ids + [F.min(of(s, "usd")).cast("double").alias(f"{s.name}_usd") for s in (PORTAL_A, PORTAL_B)]
+
+
+def product_overlap(priced: DataFrame) -> DataFrame:
+    """Products that both portals price, by day, country, brand, category and normalised name.
+
+    Each portal counts with its distinct ids and lowest price.
+    """
     a, b = F.col("portal_a_usd"), F.col("portal_b_usd")
-    both = priced.groupBy(*PRODUCT_KEYS).agg(
-        F.count_distinct(of(PORTAL_A, "portal_itemid")).alias("portal_a_ids"),
-        F.count_distinct(of(PORTAL_B, "portal_itemid")).alias("portal_b_ids"),
-        F.min(of(PORTAL_A, "usd")).cast("double").alias("portal_a_usd"),
-        F.min(of(PORTAL_B, "usd")).cast("double").alias("portal_b_usd"),
-    )
+    both = priced.groupBy(*PRODUCT_KEYS).agg(*by_portal())
     return both.filter(a.isNotNull() & b.isNotNull()).select(
         "*", F.try_divide(100 * (a - b), b).alias("gap_pct"),
         F.when(a < b, PORTAL_A.name).when(b < a, PORTAL_B.name).otherwise("tie").alias("cheaper_portal"),

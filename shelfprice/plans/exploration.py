@@ -13,7 +13,8 @@ from shelfprice.operators import profiling
 from shelfprice.operators.dictionaries import top_values
 from shelfprice.session import job_dir
 from shelfprice.settings import BRAND_TOP_K, PORTAL_A, PORTAL_B, PROTOTYPE_BRANDS, PROTOTYPE_COUNTRIES
-from shelfprice.sources.files import read_json_lines, write_json_lines
+from shelfprice.sources.feed import inferred_fields
+from shelfprice.sources.files import write_json_lines
 from shelfprice.sources.tables import read_feed_lines, read_listings
 
 PROFILED_COLUMNS = ["country", "gender", "category", "brand"]
@@ -132,11 +133,9 @@ def prototype_subset_export(spark: SparkSession, source_dir: str, target: str |
     return subsets[PORTAL_B.name]
 
 
-def explore_raw_feed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def explore_raw_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw feed lines with columns and types inferred from all of them, so new crawler fields show up.
 
-    Lines that are no JSON object stay, in the column ``_corrupt_record``.
+    Each row names its feed, file and line.  Lines that are no JSON object stay, in ``_corrupt_record``.
     """
-    path = f"{target or job_dir(spark, 'explore_raw_feed', fresh=True)}/lines"
-    read_feed_lines(spark, source_dir).select("body").write.mode("overwrite").text(path)
-    return read_json_lines(spark, path)
+    return inferred_fields(read_feed_lines(spark, source_dir).select("feed", "file_name", "line_no", "body"))

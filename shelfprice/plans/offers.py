@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.operators import offers
+from shelfprice.operators import matching, offers, responses
 from shelfprice.plans.inputs import load_inputs
+from shelfprice.session import job_dir
 from shelfprice.settings import PORTALS
 from shelfprice.sources.tables import read_table
 
@@ -18,14 +19,36 @@ def _sized(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {spec.name: read_table(spark, source_dir, f"{spec.name}_sized_listings") for spec in PORTALS}
 
 
-def portal_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price gap of every product that both portals list, per crawl day and country."""
+def _priced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dollar prices of all named products, from the daily crawls and those that read sizes."""
     inputs, sized = load_inputs(spark, source_dir), _sized(spark, source_dir)
     listings = {
         spec.name: inputs.listings(spec).select(LISTING_COLUMNS).union(sized[spec.name].select(LISTING_COLUMNS))
         for spec in PORTALS
     }
-    return offers.product_overlap(listings, inputs.dictionaries, inputs.rates())
+    return offers.priced_products(listings, inputs.dictionaries, inputs.rates())
+
+
+def portal_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price gap of every product that both portals list, per crawl day and country."""
+    return offers.product_overlap(_priced(spark, source_dir))
+
+
+def match_similar_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that the portals probably both list, under names that differ."""
+    return matching.similar_names(_priced(spark, source_dir))
+
+
+def price_cut_responses(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Price cuts on products that both portals list, and how the other portal followed.
+
+    The share of cuts that each portal followed is stored beside them, as ``followed_cuts``.
+    """
+    target = target or job_dir(spark, "price_cut_responses", fresh=True)
+    responses.cut_responses(_priced(spark, source_dir)).write.mode("overwrite").parquet(f"{target}/cuts")
+    cuts = spark.read.parquet(f"{target}/cuts")
+    responses.followed_cuts(cuts).write.mode("overwrite").parquet(f"{target}/followed_cuts")
+    return cuts
 
 
 def size_availability(spark: SparkSession, source_dir: str) -> DataFrame:

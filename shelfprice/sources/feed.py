@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,20 +91,21 @@ def _as(field: Column, kind_name: str) -> Column:
     return F.variant_get(field, "$", kind_name)
 
 
-def _written_number(trimmed: Column, name: str, kind: Column) -> Column:
-    """The characters a numeric field was written with; NULL for other kinds.
+#: What comes before a number outside of strings, and the number; strings are skipped whole.
+_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*)'
 
-    Only numbers pay for the search in the raw text.  A name that occurs again, as in a
-    nested object, leaves it open which number is meant.
+
+def with_text_numbers(body: Column) -> Column:
+    """A JSON text parsed with every number as the string of characters it was written with.
+
+    Parsers keep a number's value only, so that 1250.50 becomes 1250.5.
     """
-    once = F.regexp_count(trimmed, F.lit(rf'"{name}"\s*:')) == 1
-    return F.when(_is_number(kind) & once, F.regexp_extract(trimmed, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1))
+    return F.try_parse_json(F.regexp_replace(body, _NUMBER, r'$1"$2"'))
 
 
-def _scalar_text(field: Column, written: Column) -> Column:
-    """String value of a field; a number keeps its written text when that is unambiguous."""
-    same_number = written.try_cast("double") == _as(field, "double")
-    return F.when((written != "") & same_number, written).otherwise(_as(field, "string"))
+def _scalar_text(field: Column, kind: Column, written: Column, path: str) -> Column:
+    """Text of a single value; a number's comes from ``written``, the parse by :func:`with_text_numbers`."""
+    return F.when(_is_number(kind), F.variant_get(written, path, "string")).otherwise(F.try_variant_get(field, "$", "string"))
 
 
 def is_one_object(trimmed: Column, parsed: Column) -> Column:
@@ -150,9 +152,8 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
         name for name, kind_name in columns
         if kind_name == "string" and not (name == "text" and spec.name == PORTAL_B.name)
     ]
-    typed = typed.select(
-        "*", *[_written_number(trimmed, name, F.col(f"_k_{name}")).alias(f"_w_{name}") for name in scalar_names]
-    )
+    some_number = reduce(Column.__or__, [_is_number(F.col(f"_k_{name}")) for name in scalar_names])
+    typed = typed.withColumn("_numbers", F.when(some_number, with_text_numbers(trimmed)))
 
     checks = []
     values = []
@@ -177,7 +178,7 @@ def parse_feed(lines: DataFrame, spec: PortalSpec) -> DataFrame:
             values.append(F.when(is_list, listed).otherwise(_as(field, "string")))
         else:
             checks.append(_scalar_ok(kind))
-            values.append(_scalar_text(field, F.col(f"_w_{name}")))
+            values.append(_scalar_text(field, kind, F.col("_numbers"), f"$.{name}"))
 
     fields_ok = F.lit(True)
     for check in checks:
@@ -234,6 +235,31 @@ def snapshot_day(spec: PortalSpec, crawl_date: Column) -> Column:
     return crawl_date
 
 
+def inferred_fields(lines: DataFrame, body: str = "body") -> DataFrame:
+    """``lines`` with a column for every field that occurs in any of them, typed by its values.
+
+    Fields with values of several kinds become text.  Lines that aren't one JSON object have NULL fields and
+    their ``body`` in ``_corrupt_record``.  Other columns stay in front; a field of the same name gets the
+    prefix ``field_``.
+    """
+    trimmed = trimmed_body(F.col(body))
+    keep = [c for c in lines.columns if c != body]
+    whole = F.when(is_one_object(trimmed, F.try_parse_json(trimmed)), trimmed)
+    kinds = lines.select(F.schema_of_variant_agg(F.try_parse_json(whole))).first()[0]
+    corrupt = F.when(whole.isNull(), F.col(body))
+    if not kinds.startswith("OBJECT<"):
+        return lines.select(*keep, corrupt.alias("_corrupt_record"))
+    schema = re.sub(r"(?<=[<:])( ?)(VARIANT|VOID)(?=[,>])", r"\1STRING", kinds).replace("OBJECT<", "STRUCT<")
+    parsed = lines.select(*keep, corrupt.alias("_corrupt_record"), F.from_json(whole, schema).alias("_fields"))
+    names = [f.name for f in parsed.schema["_fields"].dataType]
+    taken = {c.lower() for c in (*keep, "_corrupt_record")}
+    return parsed.select(
+        *keep,
+        *[F.col("_fields")[name].alias(f"field_{name}" if name.lower() in taken else name) for name in names],
+        "_corrupt_record",
+    )
+
+
 def day_filter(spec: PortalSpec, day) -> Column:
     """Predicate selecting one snapshot date (None: no date), written to reach the scan."""
     if day is None:
@@ -252,17 +278,6 @@ def days_filter(spec: PortalSpec, days) -> Column:
     return cond
 
 
-def _number_text(body: Column, field: Column, path: str) -> Column:
-    """The characters a number was written with, found by its field's name and its value.
-
-    If the name has that value in several forms in the line, or the number is a list's element, its plain form.
-    """
-    name = re.findall(r"\.([^.\[]+)", path)[-1]
-    written = F.regexp_extract_all(body, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.array_distinct(F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(field, "$", "double")))
-    return F.when(F.size(same) == 1, F.get(same, F.lit(0))).otherwise(F.to_json(field))
-
-
 def map_by_paths(lines: DataFrame, paths: Sequence[str], columns: Sequence[str], body: str = "body") -> DataFrame:
     """Bind JSON fields to text columns through an ordered list of JSON paths.
 
@@ -274,17 +289,17 @@ def map_by_paths(lines: DataFrame, paths: Sequence[str], columns: Sequence[str],
         raise ValueError(f"{len(paths)} paths for {len(columns)} columns")
     keep = [c for c in lines.columns if c != body]
     trimmed, parsed = F.col("_body"), F.col("_v")
-    objects = lines.withColumn("_body", trimmed_body(F.col(body))).withColumn("_v", F.try_parse_json("_body"))
-    fields = [F.variant_get(parsed, path, "variant") for path in paths]
-    found = [F.to_json(field) for field in fields]
-    accepted = is_one_object(trimmed, parsed)
-    for text in found:
-        accepted = accepted & ~F.coalesce(text.rlike(r"^[\[{]"), F.lit(False))
-    values = [
-        F.when(text.rlike("^[-0-9]"), _number_text(trimmed, field, path)).otherwise(F.try_variant_get(field, "$", "string"))
-        for text, field, path in zip(found, fields, paths)
-    ]
-    return objects.select(
+    parsed_lines = lines.withColumn("_body", trimmed_body(F.col(body))).withColumns(
+        {"_v": F.try_parse_json("_body"), "_numbers": with_text_numbers(F.col("_body"))}
+    )
+    found = parsed_lines.select(
+        *keep, "_numbers", is_one_object(trimmed, parsed).alias("_object"),
+        *[F.variant_get(parsed, path, "variant").alias(f"_x_{i}") for i, path in enumerate(paths)],
+    )
+    fields = [F.col(f"_x_{i}") for i in range(len(paths))]
+    single = [F.coalesce(~json_kind(field).isin("OBJECT", "ARRAY"), F.lit(True)) for field in fields]
+    values = [_scalar_text(field, json_kind(field), F.col("_numbers"), path) for field, path in zip(fields, paths)]
+    return found.select(
         *keep, *[value.alias(name) for value, name in zip(values, columns)],
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        F.coalesce(reduce(Column.__and__, single, F.col("_object")), F.lit(False)).alias("accepted"),
     )

@@ -4,6 +4,8 @@ import pytest
 
 from shelfprice.plans import exploration
 from shelfprice.plans import exploration_sql as sql
+from shelfprice.sources.feed import inferred_fields
+from shelfprice.sources.tables import read_feed_lines
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -54,4 +56,16 @@ def test_raw_feed_shows_undeclared_fields(spark, sf01):
     found = exploration.explore_raw_feed(spark, sf01)
     kinds = dict(found.dtypes)
     assert {"_crawler_rev", "portal_itemid", "sold_out"} <= set(kinds) and kinds["product_name"] == "string"
-    assert found.count() > 0
+    lines = found.select("feed", "file_name", "line_no")
+    assert lines.distinct().count() == read_feed_lines(spark, sf01).count()
+
+
+def test_fields_are_inferred_from_all_lines(spark):
+    # made-up lines, one of them with a line feed inside
+    bodies = ['{"a": 1,\n"b": [1, "x"]}', '{"a": 2.5, "line_no": true}', " ", '{"a": 1}{"a": 2}', '{"c": {"VARIANT": null}}']
+    lines = spark.createDataFrame(list(enumerate(bodies)), "line_no int, body string")
+    rows = [r.asDict(recursive=True) for r in inferred_fields(lines).orderBy("line_no").collect()]
+    assert [r["_corrupt_record"] for r in rows] == [None, None, " ", bodies[3], None]
+    assert [None if r["a"] is None else float(r["a"]) for r in rows] == [1, 2.5, None, None, None]
+    assert rows[0]["b"] == ["1", "x"] and rows[1]["field_line_no"] is True and rows[4]["c"] == {"VARIANT": None}
+    assert inferred_fields(lines.limit(0)).columns == ["line_no", "_corrupt_record"]

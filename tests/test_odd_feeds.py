@@ -12,7 +12,7 @@ from shelfprice.operators.dictionaries import DICTIONARY_DDL
 from shelfprice.plans import refresh, staging
 from shelfprice.plans.inputs import load_inputs
 from shelfprice.settings import PORTAL_A
-from shelfprice.sources.feed import json_kind, parse_feed
+from shelfprice.sources.feed import json_kind, map_by_paths, parse_feed
 from shelfprice.sources.files import read_dictionary_csv, write_dictionary_csv
 from shelfprice.sources.tables import read_feed_lines
 from shelfprice.streaming import feed_jobs
@@ -73,8 +73,17 @@ def test_kind_of_numbers_and_text_of_the_right_field(spark):
     values = spark.createDataFrame([("7",), ("7.0",), ("1e3",), ('"x"',), ("null",), ("[1]",), ('{"a":1}',)], "v string")
     kinds = [r[0] for r in values.select(json_kind(F.try_parse_json("v"))).collect()]
     assert kinds == ["INTEGER", "NUMBER", "NUMBER", "STRING", "VOID", "ARRAY", "OBJECT"]
-    lines = feed(spark, '{"offer":{"price":1250.0},"price":1250}', '{"price":1250.0}')
-    assert [r["price"] for r in parse_feed(lines, PORTAL_A).orderBy("line_id").collect()] == ["1250", "1250.0"]
+
+
+def test_numbers_keep_their_written_text(spark):
+    texts = ["1250", "1250.0", "1250.50", "1e3", "-0.0", "12345678901234567890123.10"]
+    bodies = [f'{{"offer":{{"price":1250.5, "l":[7.10]}},"x":"say \\"price\\": 1","price": {text} ,"size":"a 40 b"}}' for text in texts]
+    lines = feed(spark, *bodies, '{"price":"1.50"}', '{"price":null}')
+    assert [r["price"] for r in parse_feed(lines, PORTAL_A).orderBy("line_id").collect()] == [*texts, "1.50", None]
+    mapped = map_by_paths(lines, ["$.price", "$.offer.price", "$.offer.l[0]", "$.none"], ["a", "b", "c", "d"]).orderBy("line_id")
+    assert [(r["a"], r["b"], r["c"], r["d"]) for r in mapped.limit(6).collect()] == [(t, "1250.5", "7.10", None) for t in texts]
+    long = feed(spark, '{"text":"' + 'a\\" 1 ' * 200_000 + '","price":1.50}')
+    assert parse_feed(long, PORTAL_A).first()["price"] == "1.50"
 
 
 def test_dictionary_files_keep_values_as_they_are(spark, scratch):

@@ -1,6 +1,7 @@
 """Product and size comparisons on made-up listings."""
 
 import datetime
+import re
 
 from shelfprice.operators import offers
 from shelfprice.plans import offers as jobs
@@ -32,7 +33,7 @@ def prepared(spark, folder):
 
 def test_products_match_by_normalised_name(spark, sf001):
     rows, inputs, brand = prepared(spark, sf001)
-    found = offers.product_overlap(rows, inputs.dictionaries, inputs.rates()).collect()
+    found = offers.product_overlap(offers.priced_products(rows, inputs.dictionaries, inputs.rates())).collect()
     assert [tuple(r) for r in found] == [(DAY, "sa", brand, "shoes", "silk scarf", 2, 1, 100.0, 50.0, 100.0, "portal_b")]
 
 
@@ -45,6 +46,12 @@ def test_sizes_count_products_once(spark, sf001):
     ]
 
 
+def test_names_are_normalised_once(spark, sf001):
+    plan = jobs.portal_overlap(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    python = re.findall(r"ArrowEvalPython.*\n(.*)", plan)
+    assert len(python) == 1 and "Aggregate [listed_name" in python[0]  # right above the distinct names
+
+
 def test_jobs_find_products_and_sizes_on_both_portals(spark, sf001):
     overlap = jobs.portal_overlap(spark, sf001).toPandas()
     assert len(overlap) and not overlap.duplicated(offers.PRODUCT_KEYS).any()
