@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,36 +140,65 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def fillings(room: int, counts: dict[int, int], most: int = 8) -> list[tuple[int, ...]]:
-    """Undominated choices of lengths within ``room``, those with the least waste first.
+class Lengths:
+    """How many pieces of each length are left, with a bit for every length that is."""
 
-    A choice is dominated if an unused length fits into its waste, alone or in exchange for
-    a shorter chosen one: then the bin can take more at no loss.
+    def __init__(self, lengths: np.ndarray):
+        self.counts = np.bincount(lengths).tolist()
+        self.present = sum(1 << x for x, n in enumerate(self.counts) if n)
+
+    def take(self, x: int) -> None:
+        self.counts[x] -= 1
+        if not self.counts[x]:
+            self.present ^= 1 << x
+
+    def put(self, x: int) -> None:
+        if not self.counts[x]:
+            self.present ^= 1 << x
+        self.counts[x] += 1
+
+    def longest(self, most: int) -> int:
+        """The greatest length up to ``most``, or 0."""
+        return max((self.present & ((2 << most) - 1)).bit_length() - 1, 0)
+
+    def dominates(self, chosen: Counter, waste: int) -> bool:
+        """Whether an unchosen piece fits into the waste, alone or in exchange for a shorter chosen one."""
+        spare = self.present
+        for x, n in chosen.items():
+            if n == self.counts[x]:
+                spare ^= 1 << x
+        room = (1 << waste) - 1
+        return any(spare >> (y + 1) & room for y in (0, *chosen))
+
+
+def fillings(room: int, left: Lengths, most: int = 8, tries: int = 200) -> Iterator[tuple[int, ...]]:
+    """Undominated choices of lengths within ``room``: full ones as they are found, then those with the least waste.
+
+    A choice is dominated if the bin can take more at no loss.  Pieces are chosen by falling length, the
+    longest first, and ``tries`` bounds how many choices are looked at.
     """
-    lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
-    found: list[tuple[int, tuple[int, ...]]] = []
-    steps = 0
-
-    def undominated(chosen: tuple[int, ...], waste: int) -> bool:
-        spare = [x for x in lengths if counts[x] > chosen.count(x)]
-        return not any(x <= waste or any(y < x <= y + waste for y in chosen) for x in spare)
-
-    def extend(first: int, left: int, chosen: tuple[int, ...]) -> None:
-        nonlocal steps
-        for k in range(first, len(lengths)):
-            x = lengths[k]
-            if x > left or chosen.count(x) == counts[x]:
-                continue
-            steps += 1
-            if steps > 50 * most or len(found) >= most and found[0][0] == 0:
-                return
-            extend(k, left - x, (*chosen, x))
-        if undominated(chosen, left):
-            found.append((left, chosen))
-
-    extend(0, room, ())
-    found.sort(key=lambda f: f[0])
-    return [chosen for _, chosen in found[:most]] or [()]
+    path, chosen, free, limit = [], Counter(), room, room
+    wasteful: list[tuple[int, tuple[int, ...]]] = []
+    while True:
+        x = left.longest(min(free, limit))
+        if x and chosen[x] == left.counts[x]:
+            limit = x - 1
+        elif x:
+            path.append(x)
+            chosen[x] += 1
+            free, limit = free - x, x
+        else:
+            if not free:
+                yield tuple(path)
+            elif not left.dominates(+chosen, free):
+                wasteful.append((free, tuple(path)))
+            tries -= 1
+            if not path or not tries:
+                break
+            x = path.pop()
+            chosen[x] -= 1
+            free, limit = free + x, x - 1
+    yield from (choice for _, choice in sorted(wasteful)[:most])
 
 
 def complete_bins(lengths: np.ndarray, size: int, branches: int = BRANCHES) -> list[list[int]]:
@@ -179,48 +208,42 @@ def complete_bins(lengths: np.ndarray, size: int, branches: int = BRANCHES) -> l
     least = -(-total // size)
     if len(best) == least:
         return best
-    counts: dict[int, int] = defaultdict(int)
-    for x in lengths.tolist():
-        counts[x] += 1
+    left = Lengths(lengths)
     solution: list[tuple[int, ...]] | None = None
     most_waste = (len(best) - 1) * size - total  # of any solution with fewer bins
     path: list[tuple[int, Iterator[tuple[int, ...]], tuple[int, ...] | None]] = []
-    left, waste, tried = len(lengths), 0, 0
-
-    def largest() -> int:
-        return max(x for x, n in counts.items() if n)
+    open_pieces, waste, tried = len(lengths), 0, 0
 
-    def options(x: int) -> Iterator[tuple[int, ...]]:
-        counts[x] -= 1
-        return iter(fillings(size - x, counts))
+    def open_bin() -> None:
+        x = left.longest(size)
+        left.take(x)
+        path.append((x, fillings(size - x, left), None))
 
-    x = largest()
-    path.append((x, options(x), None))
+    open_bin()
     while path and tried < branches + len(best):
         x, choices, taken = path.pop()
         if taken is not None:  # back from a branch
             for y in taken:
-                counts[y] += 1
-            left += 1 + len(taken)
+                left.put(y)
+            open_pieces += 1 + len(taken)
             waste -= size - x - sum(taken)
         chosen = next(choices, None)
         tried += 1
         if chosen is None or waste + size - x - sum(chosen) > most_waste:
-            counts[x] += 1
+            left.put(x)
             continue
         for y in chosen:
-            counts[y] -= 1
-        left -= 1 + len(chosen)
+            left.take(y)
+        open_pieces -= 1 + len(chosen)
         waste += size - x - sum(chosen)
         path.append((x, choices, chosen))
-        if left == 0:
+        if open_pieces == 0:
             solution = [(y, *rest) for y, _, rest in path]
             if len(solution) == least:
                 break
             most_waste = (len(solution) - 1) * size - total
         else:
-            y = largest()
-            path.append((y, options(y), None))
+            open_bin()
     if solution is None:
         return best
     indexes: dict[int, list[int]] = defaultdict(list)
