@@ -29,10 +29,8 @@ from shelfprice.sources.tables import read_table
 
 SPAN = 16
 STATES = 8
-#: Passes over all training texts, after as many as needed over a first sample of texts.
-PASSES = 3
-SAMPLE_TEXTS = 2_000
-SAMPLE_PASSES = 25
+#: Passes of Baum-Welch, each over all training texts.
+PASSES = 12
 BLOCK_BYTES = 8_000_000
 FREQUENT = 50
 FREQUENT_CLASSES = 1 << 15
@@ -98,7 +96,7 @@ def encode_texts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     """
 
     def encoded(texts: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        own = own.drop_duplicates("word")
+        own = own.groupby("word", as_index=False).agg({"total": "max", "ending": "first", "first": "max"})
         total = own["total"].to_numpy()
         classes = np.where(total >= FREQUENT, own["word"].to_numpy() % FREQUENT_CLASSES, own["ending"].to_numpy())
         classes = np.where(total == 0, UNSEEN, classes)
@@ -218,17 +216,16 @@ COUNTS = STATES + STATES**2 + CLASSES * STATES
 def train(texts: DataFrame, share: np.ndarray) -> Model:
     """Baum-Welch over encoded ``texts``; ``share`` is each class's share of their words.
 
-    Random states of a first sample of texts are refined on the sample, then on all texts.
+    Every pass goes over all texts, whatever their number; the states start at random.
     """
-    sample = [bytes(r["classes"]) for r in texts.select("classes").limit(SAMPLE_TEXTS).collect()]
     draw = np.random.default_rng(1)
     tilt = draw.gamma(5.0, 0.2, (CLASSES, STATES)) * share[:, None]
     tilt[UNSEEN] = share[UNSEEN]
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), tilt / tilt.sum(axis=0))
-    for _ in range(SAMPLE_PASSES if sample else 0):
-        model = Model.from_counts(model.expected_counts(sample), share)
-    for _ in range(PASSES if sample else 0):
+    for _ in range(PASSES):
         counts = _summed(texts.select("classes"), lambda b, m=model: m.expected_counts(list(b["classes"])), COUNTS)
+        if not counts.any():
+            break  # no training texts
         model = Model.from_counts(counts, share)
     return model
 

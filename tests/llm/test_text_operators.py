@@ -5,7 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -161,23 +161,32 @@ def test_markov_model_beats_word_counts_on_held_out_texts(spark):
     assert unseen["score"].sum() > unseen["base_score"].sum()
 
 
-def test_forward_recursion_sums_over_all_paths():
+def test_recursions_sum_over_all_paths():
     draw = np.random.default_rng(2)
-    states = hidden_markov.STATES
+    states, span = hidden_markov.STATES, hidden_markov.SPAN
     share = np.zeros(hidden_markov.CLASSES)
     share[:3], share[hidden_markov.UNSEEN] = 0.3, 0.1
     counts = np.zeros(hidden_markov.COUNTS)
     counts[: states + states**2] = draw.random(states + states**2)
     counts[states + states**2 :][: 3 * states] = 500 * draw.random(3 * states)
     model = hidden_markov.Model.from_counts(counts, share)
-    text = draw.integers(0, 3, 2 * hidden_markov.SPAN + 5)
-    spans = [model.draw[text[i : i + hidden_markov.SPAN]].prod(axis=0) for i in range(0, len(text), hidden_markov.SPAN)]
-    total = sum(
-        model.start[a] * spans[0][a] * model.follow[a, b] * spans[1][b] * model.follow[b, c] * spans[2][c]
-        for a in range(states) for b in range(states) for c in range(states)
-    )
-    found = model.log_likelihood([b"\0\0", text.astype("<u2").tobytes()])
-    assert found[1] == pytest.approx(np.log(total))
+    text = draw.integers(0, 3, 2 * span + 5)
+    spans = [text[i : i + span] for i in range(0, len(text), span)]
+    drawn = [model.draw[own].prod(axis=0) for own in spans]
+    total, start, follow, draws = 0.0, np.zeros(states), np.zeros((states, states)), np.zeros((hidden_markov.CLASSES, states))
+    for path in product(range(states), repeat=3):
+        a, b, c = path
+        chance = model.start[a] * drawn[0][a] * model.follow[a, b] * drawn[1][b] * model.follow[b, c] * drawn[2][c]
+        total += chance
+        start[a] += chance
+        follow[a, b] += chance
+        follow[b, c] += chance
+        for state, own in zip(path, spans):
+            np.add.at(draws[:, state], own, chance)
+    packed = text.astype("<u2").tobytes()
+    assert model.log_likelihood([b"\0\0", packed])[1] == pytest.approx(np.log(total))
+    expected = np.concatenate([start, follow.ravel(), draws.ravel()]) / total
+    assert model.expected_counts([packed]) == pytest.approx(expected)
 
 
 def test_kneser_ney_probabilities_add_up(spark):
