@@ -32,6 +32,8 @@ STATES = 8
 #: Passes of Baum-Welch, each over all training texts.
 PASSES = 12
 BLOCK_BYTES = 8_000_000
+#: Parts in which tasks send their sums.
+SLICES = 16
 FREQUENT = 50
 FREQUENT_CLASSES = 1 << 15
 ENDING_CLASSES = 1 << 12
@@ -128,19 +130,27 @@ def encode_texts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _summed(frame: DataFrame, function, size: int) -> np.ndarray:
-    """Element-wise sum of ``function(batch)``, an array of fixed size, over all batches."""
+    """Element-wise sum of ``function(batch)``, an array of fixed size, over all batches.
+
+    Each task sends its own sum in slices, which are added up as they arrive.
+    """
 
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)
         for batch in frames:
             total += function(batch)
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"at": at, "value": total[at]})
+        yield pd.DataFrame({"slice": range(SLICES), "amounts": [x.tobytes() for x in np.array_split(total, SLICES)]})
+
+    def added(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in frames:
+            for number, amounts in zip(batch["slice"], batch["amounts"]):
+                totals[number] = totals.get(number, 0) + np.frombuffer(amounts)
+        yield pd.DataFrame({"slice": totals.keys(), "amounts": [x.tobytes() for x in totals.values()]})
 
-    rows = frame.mapInPandas(parts, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-    result = np.zeros(size)
-    result[rows["at"]] = rows["value"]
-    return result
+    kind = "slice int, amounts binary"
+    rows = frame.mapInPandas(parts, kind).repartition("slice").mapInPandas(added, kind).orderBy("slice").collect()
+    return np.concatenate([np.frombuffer(r["amounts"]) for r in rows]) if rows else np.zeros(size)
 
 
 @dataclass
