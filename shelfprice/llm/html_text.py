@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -55,6 +56,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 
 @dataclass(eq=False)
 class Element:
+    """An element of the page, and what its place in the tree says about its text."""
+
     tag: str
     parent: Element | None
     dropped: bool = False
@@ -62,6 +65,16 @@ class Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    scored: bool = False
+    kept: bool = False
+    in_list: bool = False
+
+    def __post_init__(self):
+        above = self.parent
+        self.in_link = self.tag == "a" or above is not None and above.in_link
+        self.in_article = self.tag in ("article", "main") or above is not None and above.in_article
+        #: The nearest element that starts a block of its own.
+        self.block = above.block if above is not None and self.tag in INLINE else self
 
     def up(self):
         element = self
@@ -83,7 +96,7 @@ class Block:
 def _is_furniture(tag: str, attributes: str, parent: Element) -> tuple[bool, str]:
     if tag in DROPPED:
         return True, ""
-    if tag == "header" and not any(e.tag in ("article", "main") for e in parent.up()):
+    if tag == "header" and not parent.in_article:
         return True, ""
     if not attributes or attributes.isspace():
         return False, ""
@@ -99,9 +112,14 @@ def _is_furniture(tag: str, attributes: str, parent: Element) -> tuple[bool, str
     return hidden or role in DROPPED_ROLES or named, marks
 
 
-def parse(page: str) -> list[Block]:
-    """The page's blocks of text in order, each with its place in the element tree."""
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, and its blocks of text with their owners, both in order.
+
+    What depends on the elements around a place is kept on each element, so that the depth of a page
+    costs nothing.
+    """
     here = Element("html", None)
+    elements, still_open = [here], Counter({"html": 1})
     blocks = [Block(here)]
     at = 0
 
@@ -111,11 +129,19 @@ def parse(page: str) -> list[Block]:
         block = blocks[-1]
         text = html.unescape(text) if "&" in text else text
         block.parts.append(text)
-        if any(e.tag == "a" for e in here.up()):
+        if here.in_link:
             block.link_chars += len(text.strip())
 
-    def owner() -> Element:
-        return next(e for e in here.up() if e.tag not in INLINE)
+    def leave(element: Element) -> Element:
+        """The element around ``element``, which ends with all that is open inside it."""
+        closed = here
+        while closed is not element:
+            still_open[closed.tag] -= 1
+            closed = closed.parent
+        if element.parent is None:
+            return element
+        still_open[element.tag] -= 1
+        return element.parent
 
     end_of_markup = page.rfind(">") + 1
     if (open_comment := page.find("<!--", end_of_markup)) >= 0:
@@ -127,12 +153,10 @@ def parse(page: str) -> list[Block]:
         if not tag:
             continue
         if found[1]:
-            if tag not in VOID and any(e.tag == tag for e in here.up()) and here.parent:
-                while here.tag != tag:
-                    here = here.parent
-                here = here.parent or here
+            if tag not in VOID and still_open[tag] and here.parent:
+                here = leave(next(e for e in here.up() if e.tag == tag))
             if tag not in INLINE:
-                blocks.append(Block(owner()))
+                blocks.append(Block(here.block))
             continue
         if tag == "br":
             add(" ")
@@ -140,12 +164,12 @@ def parse(page: str) -> list[Block]:
             ended = ENDS.get(tag, set())
             for element in here.up():
                 if element.parent and (element.tag in ended or element.tag == "p"):
-                    here = element.parent
+                    here = leave(element)
                 elif element.tag in SCOPES:
                     break
         if tag in VOID:
             if tag not in INLINE:
-                blocks.append(Block(owner()))
+                blocks.append(Block(here.block))
             continue
         dropped, marks = _is_furniture(tag, found[3], here)
         if tag in RAW:
@@ -153,33 +177,37 @@ def parse(page: str) -> list[Block]:
             at = end.end() if end else len(page)
         elif not found[3].endswith("/") or tag not in ("svg", "path"):
             here = Element(tag, here, here.dropped or dropped, marks)
+            elements.append(here)
+            still_open[tag] += 1
             if tag not in INLINE:
-                blocks.append(Block(owner()))
+                blocks.append(Block(here.block))
     add(page[at:])
     for block in blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [b for b in blocks if b.text]
+    return elements, [b for b in blocks if b.text]
 
 
 def main_text(page: str) -> str:
     """Text blocks of the page's article, joined by an empty line; "" if it has none."""
-    blocks = parse(page)
+    elements, blocks = parse(page)
     if not blocks:
         return ""
-    scored: dict[Element, None] = {}
     for block in blocks:
         size = len(block.text)
-        for element in block.owner.up():
-            element.chars += size
-            element.link_chars += min(block.link_chars, size)
-        points = (1 + block.text.count(",") + size / 100) * (1 - min(1, block.link_chars / size))
+        block.owner.chars += size
+        block.owner.link_chars += min(block.link_chars, size)
         container = block.owner
         if container.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "dt", "dd", "figcaption"):
             container = container.parent or container
-        for element in container.up():
-            element.points += points
-            scored[element] = None
-            points /= 2
+        container.points += (1 + block.text.count(",") + size / 100) * (1 - min(1, block.link_chars / size))
+        container.scored = True
+    for element in reversed(elements[1:]):  # children come after their parents
+        above = element.parent
+        above.chars += element.chars
+        above.link_chars += element.link_chars
+        above.points += element.points / 2
+        above.scored |= element.scored
+    scored = [e for e in elements if e.scored]
 
     def score(element: Element) -> float:
         bonus = 25 if element.tag in ("article", "main") else 5 if ARTICLE_WORDS.search(element.marks) else 0
@@ -187,30 +215,26 @@ def main_text(page: str) -> str:
 
     best = max(scored, key=score)
     best = next((e for e in best.up() if e.tag in ("article", "main")), best)
-    enough = max(2.0, score(best) / 5)
-    kept = {best}
+    best.kept, enough = True, max(2.0, score(best) / 5)
     for element in scored:
-        if element.parent is best.parent and element is not best and element.link_chars < element.chars / 4:
-            if score(element) >= enough:
-                kept.add(element)
-    texts = []
-    for block in blocks:
-        inside = any(e in kept for e in block.owner.up())
-        beside = block.owner.tag == "p" and block.owner.parent is best.parent and best.parent is not None
-        prose = len(block.text) >= 80 and block.link_chars < len(block.text) / 4
-        if inside and not _link_list(block, best) or beside and prose:
-            texts.append(block.text)
-    return "\n\n".join(texts)
-
-
-def _link_list(block: Block, best: Element) -> bool:
-    """Whether the block belongs to a list within the article that is mostly links."""
-    for element in block.owner.up():
-        if element is best:
-            return False
-        if element.tag in ("ul", "ol", "dl", "table") and element.link_chars > element.chars / 2:
-            return True
-    return False
+        if element.parent is best.parent and element.link_chars < element.chars / 4 and score(element) >= enough:
+            element.kept = True
+    for element in elements[1:]:
+        links = element.tag in ("ul", "ol", "dl", "table") and element.link_chars > element.chars / 2
+        element.in_list = element is not best and (links or element.parent.in_list)
+        element.kept |= element.parent.kept
+    return "\n\n".join(
+        b.text for b in blocks if b.owner.kept and not b.owner.in_list or b.owner.parent is best.parent and _is_prose(b)
+    )
+
+
+def _is_prose(block: Block) -> bool:
+    """Whether a paragraph beside the article reads like a part of it."""
+    if block.owner.tag != "p" or block.owner.parent is None:
+        return False
+    if len(block.text) < 80:
+        return not block.link_chars and block.text.endswith((".", "!", "?", "…", ":"))
+    return block.link_chars < len(block.text) / 4
 
 
 def extract(page: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from shelfprice.llm.html_text import main_text
 
 PROSE = "The first sentence of a story, told at some length, with commas, and an end."
@@ -34,3 +36,16 @@ def test_odd_pages():
     assert main_text("") == main_text("<!-- only") == main_text("<script>x") == ""
     assert main_text("<div>" * 3000 + "deep, text" + "</div>" * 5000) == "deep, text"
     assert main_text("<a" * 20000) == "<a" * 20000
+
+
+def test_depth_costs_nothing():
+    deep = "<div>" * 50_000 + "<p>First words, then more of them, and more.</p>" + "</div>" * 50_000
+    start = time.process_time()
+    assert main_text(page(deep)) == "First words, then more of them, and more."
+    assert time.process_time() - start < 20
+
+
+def test_short_paragraphs_beside_the_text_stay():
+    text = "A long paragraph, with many words, that tells the story of a day. " * 9
+    body = f"<section><p>It began early.</p><div><p>{text}</p><p>{text}</p></div><p><a href='/'>More</a></p></section>"
+    assert main_text(page(body)).split("\n\n") == ["It began early.", text.strip(), text.strip()]
