@@ -1,4 +1,4 @@
-"""Helpers for functions that stream pandas frames through a task."""
+"""Helpers for stored frames and for functions that stream pandas frames through a task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """``frame``, written once and read back: later stages neither repeat its work nor lose it.
+
+    Unlike a checkpoint, a table has a known size, by which Spark decides how to join it.
+    """
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:

@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfprice.llm.byte_bpe import portions
-from shelfprice.llm.frames import group_bounds, whole_groups
+from shelfprice.llm.frames import group_bounds, stored, whole_groups
 from shelfprice.llm.repeated_text import rolling_hashes
 from shelfprice.operators.components import connected_components
-from shelfprice.session import ensure_checkpoint_dir
+from shelfprice.session import ensure_checkpoint_dir, job_dir
 from shelfprice.sources.tables import read_table
 
 SHINGLE_CHARS = 9
 SIMILARITY = 0.8
 #: Two lines of similarity 0.8 share one of the bands with a probability of 0.991.
 BANDS, BAND_ROWS = 9, 4
+#: A character other than white space.
+_INK = r"[^\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype="u4") * np.uint32(2) + np.uint32(1)
 
 
@@ -123,25 +125,34 @@ def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(links, columns=["doc_a", "line_a", "doc_b", "line_b"]).astype("int64")
 
 
+def _lines(documents: DataFrame) -> DataFrame:
+    """(``doc_id``, ``line``, ``text_hash``) of the same lines as :func:`signed_lines`, without leaving the JVM."""
+    split = documents.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "own"))
+    return split.filter(F.col("own").rlike(_INK)).select("doc_id", "line", F.xxhash64("own").alias("text_hash"))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(``doc_id``, ``line``) of all lines but the first of each group of similar ones.
 
-    Lines are numbered from 0 and ordered by ``doc_id``, which must be unique.
+    Lines are numbered from 0 and ordered by ``doc_id``, which must be unique.  Signatures only travel with
+    the first of equal lines, and texts only for lines that share a band.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    lines = signed_lines(documents).checkpoint()
-    place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("text_hash").agg(F.min(F.struct("doc_id", "line", "bands")).alias("first")).select("first.*")
-    banded = firsts.select("doc_id", "line", F.posexplode("bands").alias("number", "key"))
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = job_dir(spark, "line_dedup", fresh=True)
+    signed = signed_lines(documents).groupBy("text_hash").agg(F.min(F.struct("doc_id", "line", "bands")).alias("first"))
+    banded = signed.select("first.doc_id", "first.line", F.posexplode("first.bands").alias("number", "key"))
     banded = banded.select("doc_id", "line", F.xxhash64("number", "key").alias("band"))
     same = Window.partitionBy("band")
     members = F.sum(F.xxhash64("doc_id", "line").cast("decimal(38,0)")).over(same)
-    banded = banded.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1").withColumn("members", members).checkpoint()
+    banded = banded.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1").withColumn("members", members)
+    banded = stored(banded, f"{folder}/shared_bands")
     # bands with the same members would repeat the same comparisons
     bands = banded.groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
     wanted = banded.join(bands, "band", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "band")).alias("wanted")
     )
+    wanted = stored(wanted, f"{folder}/wanted_lines")
     split = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
     meeting = split.select("doc_id", "lines", F.explode("wanted").alias("own")).select(
         "doc_id", "own.line", "own.band", F.element_at("lines", F.col("own.line") + 1).alias("line_text")
@@ -151,17 +162,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     ends = (F.struct(F.col(f"doc_{x}").alias("doc_id"), F.col(f"line_{x}").alias("line")).alias(x) for x in "ab")
     groups = connected_components(links.select(*ends))
-    later = groups.filter("node != component").select("node.*")
-    kept = firsts.select("doc_id", "line").join(later, ["doc_id", "line"], "left_anti")
-    return lines.select(place.alias("place")).select("place.*").join(kept, ["doc_id", "line"], "left_anti")
+    later = stored(groups.filter("node != component").select("node.*"), f"{folder}/later_lines")
+    lines = _lines(documents)
+    firsts = lines.groupBy("text_hash").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("first.*")
+    kept = firsts.join(later, ["doc_id", "line"], "left_anti")
+    return lines.select("doc_id", "line").join(kept, ["doc_id", "line"], "left_anti")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and ``removed_lines`` with their numbers.
 
-    Blank lines stay, as do rows without a ``doc_id``; a NULL text stays NULL.
+    Blank lines stay, as do rows without a ``doc_id``; a NULL text stays NULL.  A column that is already
+    called ``removed_lines`` is replaced.
     """
+    documents = documents.drop("removed_lines")
     removed = repeated_lines(documents).groupBy("doc_id").agg(F.collect_list("line").alias("removed_lines"))
+    removed = stored(removed, f"{job_dir(documents.sparkSession, 'line_dedup', fresh=True)}/removed_lines")
 
     @F.arrow_udf(StringType())
     def kept(texts: pa.Array, removed: pa.Array) -> pa.Array:
