@@ -34,8 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from shelfprice.llm.frames import group_bounds, whole_groups
-from shelfprice.session import ensure_checkpoint_dir
+from shelfprice.llm.frames import group_bounds, stored, whole_groups
+from shelfprice.session import job_dir
 from shelfprice.sources.tables import read_table
 
 LENGTH = 400
@@ -223,7 +223,7 @@ def repeated_windows(documents: DataFrame, words: int = 0) -> DataFrame:
     ``documents`` has a unique ``doc_id`` and ``text``.  With ``words``, windows are so many words, and starts
     count bytes of the text's ``word_codes``.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    folder = job_dir(documents.sparkSession, "repeated_text", fresh=True)
     length = words * CODE_BYTES or LENGTH
     named = documents.filter("doc_id is not null")
 
@@ -249,12 +249,12 @@ def repeated_windows(documents: DataFrame, words: int = 0) -> DataFrame:
                     columns = np.array(rows, "i8").reshape(-1, 5).T
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "run", "first", "last"])
 
-        return texts.select("doc_id", "first", "text").mapInArrow(
-            found, "doc_id long, anchor long, run long, first long, last long"
-        ).checkpoint()
+        kind = "doc_id long, anchor long, run long, first long, last long"
+        return stored(texts.select("doc_id", "first", "text").mapInArrow(found, kind), f"{folder}/runs-{anchor}")
 
-    def run_texts(wanted: DataFrame) -> DataFrame:
+    def run_texts(wanted: DataFrame, name: str) -> DataFrame:
         by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+        by_document = stored(by_document, f"{folder}/{name}")  # its size tells whether documents need to move
         texts = named.join(by_document, "doc_id").withColumn("bytes", data)
         text = F.substring("bytes", F.col("own.first").cast("int") + 1, (F.col("own.last") - F.col("own.first")).cast("int") + length)
         return texts.select("doc_id", "bytes", F.explode("runs").alias("own")).select(
@@ -266,14 +266,15 @@ def repeated_windows(documents: DataFrame, words: int = 0) -> DataFrame:
     for anchor in (length // 4, length * 7 // 8, length):
         found = runs(texts, anchor)
         own = F.struct("doc_id", "first", "last")
-        kinds = found.groupBy("anchor", "run").agg(F.min(own).alias("sample"), F.count(F.lit(1)).alias("n")).checkpoint()
+        kinds = found.groupBy("anchor", "run").agg(F.min(own).alias("sample"), F.count(F.lit(1)).alias("n"))
+        kinds = stored(kinds, f"{folder}/kinds-{anchor}")
         copies = found.join(kinds.filter("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
         result.append(copies.select("doc_id", "first", "last"))
         if anchor == length:
             break  # windows with an anchor of this length are equal
         anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
         few, many = (anchors.filter(F.col("kinds") <= CROWD), anchors.filter(F.col("kinds") > CROWD))
-        meeting = run_texts(kinds.join(few.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"))
+        meeting = run_texts(kinds.join(few.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"), f"few-{anchor}")
         result.append(
             meeting.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first").mapInPandas(
                 functools.partial(_meeting_runs, length=length), "doc_id long, first long, last long"
@@ -281,7 +282,7 @@ def repeated_windows(documents: DataFrame, words: int = 0) -> DataFrame:
         )
         if many.isEmpty():
             break
-        texts = run_texts(kinds.join(many.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"))
+        texts = run_texts(kinds.join(many.select("anchor"), "anchor", "left_semi").select("sample.*", "anchor"), f"many-{anchor}")
     return functools.reduce(DataFrame.union, result)
 
 
@@ -309,9 +310,12 @@ def without_repeats(documents: DataFrame, words: int = 0) -> DataFrame:
 
     ``removed`` lists the maximal removed runs as (``first``, ``last``) byte, counted from 0.  All
     occurrences of a repeat go.  A NULL text counts as empty; rows without a ``doc_id`` stay
-    as they are.  A repeat has at least ``LENGTH`` bytes or, if given, ``words`` words.
+    as they are.  A repeat has at least ``LENGTH`` bytes or, if given, ``words`` words.  Columns that are
+    already called ``kept`` or ``removed`` are replaced.
     """
+    documents = documents.drop("kept", "removed")
     windows = repeated_windows(documents, words).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
+    windows = stored(windows, f"{job_dir(documents.sparkSession, 'repeated_text', fresh=True)}/windows")
 
     @F.arrow_udf(f"struct<removed: {_SPANS}, kept: binary>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
