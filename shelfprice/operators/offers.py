@@ -79,6 +79,11 @@ def product_overlap(priced: DataFrame) -> DataFrame:
     )
 
 
+def size_text(size: Column) -> Column:
+    """A size in upper case without white space around it."""
+    return F.regexp_replace(F.upper(size), r"(?U)^\s+|\s+$", "")
+
+
 def size_availability(listings: Mapping[str, DataFrame], dictionaries: Dictionaries, rates: DataFrame) -> DataFrame:
     """Products listed, available and priced by size, for each group of the pricing summary.
 
@@ -88,7 +93,7 @@ def size_availability(listings: Mapping[str, DataFrame], dictionaries: Dictionar
     offers = None
     for spec in (PORTAL_A, PORTAL_B):
         rows = mapped_listings(listings[spec.name], dictionaries, spec).withColumn("offer", F.explode("sizes"))
-        size = F.regexp_replace(F.upper("offer.size"), r"(?U)^\s+|\s+$", "")
+        size = size_text(F.col("offer.size"))
         rows = with_usd(rows.withColumns({"size": size, "price": F.col("offer.price")}), rates, spec, fail=False)
         rows = rows.filter("size != ''").withColumn("portal", F.lit(spec.name)).groupBy(*SIZE_KEYS, "portal_itemid").agg(
             F.bool_or(F.coalesce("offer.in_stock", F.lit(False))).alias("available"), F.min("usd").alias("usd")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfprice.plans.feed_sql import stage_feed_sql
+from shelfprice.plans.feed_sql import ingested_summary_sql, stage_feed_sql
 from shelfprice.plans.reports_sql import cheapest_portal_sql
 from shelfprice.plans.summary_sql import pricing_summary_sql, usd_facts_sql
 
@@ -34,9 +34,8 @@ FROM ({_feed_summary(False)}) n LEFT JOIN ({_feed_summary(True)}) o ON {_SAME_GR
 """
 
 
-def extend_brand_dictionary_sql(entry: tuple[str, str, str]) -> str:
-    values = ", ".join("'" + value.replace("'", "''") + "'" for value in entry)
-    after = pricing_summary_sql().replace("brand_map b", f"(SELECT * FROM brand_map UNION ALL SELECT {values}) b")
+def _changed_groups(before: str, after: str) -> str:
+    """Groups that only one of two summaries has, or whose count differs."""
     keys = _KEYS.replace("n.", "")
     return f"""
 SELECT {keys}, CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone' ELSE 'changed' END,
@@ -44,12 +43,25 @@ SELECT {keys}, CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone' ELS
 FROM (
   SELECT {keys}, max(count_products) FILTER (NOT later) AS old, max(count_products) FILTER (later) AS new,
          max(avg_price_usd) FILTER (NOT later) AS avg_old, max(avg_price_usd) FILTER (later) AS avg_new
-  FROM (SELECT *, false AS later FROM ({pricing_summary_sql()}) UNION ALL SELECT *, true FROM ({after}))
+  FROM (SELECT *, false AS later FROM ({before}) UNION ALL SELECT *, true FROM ({after}))
   GROUP BY ALL
 ) WHERE old IS DISTINCT FROM new
 """
 
 
+def withdraw_crawl_files_sql(feed: str, pattern: str) -> str:
+    after = ingested_summary_sql().replace(
+        "FROM feed_lines", f"FROM (SELECT * FROM feed_lines WHERE NOT (feed = '{feed}' AND file_name LIKE '{pattern}'))"
+    )
+    return _changed_groups(ingested_summary_sql(), after)
+
+
+def extend_brand_dictionary_sql(entry: tuple[str, str, str]) -> str:
+    values = ", ".join("'" + value.replace("'", "''") + "'" for value in entry)
+    after = pricing_summary_sql().replace("brand_map b", f"(SELECT * FROM brand_map UNION ALL SELECT {values}) b")
+    return _changed_groups(pricing_summary_sql(), after)
+
+
 def rate_sensitivity_sql() -> str:
     rates = "(SELECT country, valid_from, min(units_per_usd) AS units_per_usd FROM fx_rate_history WHERE units_per_usd > 0 GROUP BY ALL)"
     dollar_rate = f"(SELECT arg_max(h.units_per_usd, h.valid_from) FROM {rates} h WHERE h.country = 'kw' AND h.valid_from <= b_rows.crawl_date)"

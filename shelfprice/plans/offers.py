@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.operators import matching, offers, responses
+from shelfprice.operators import matching, offers, responses, sizes
 from shelfprice.plans.inputs import load_inputs
 from shelfprice.session import job_dir
 from shelfprice.settings import PORTALS
@@ -55,3 +55,16 @@ def size_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Availability and dollar prices by size, from the crawls that read sizes."""
     inputs = load_inputs(spark, source_dir)
     return offers.size_availability(_sized(spark, source_dir), inputs.dictionaries, inputs.rates())
+
+
+def product_size_gaps(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Products whose larger sizes cost more, with the largest surcharge.
+
+    How many of each brand's compared products have one is stored beside them, as ``brands``.
+    """
+    target = target or job_dir(spark, "product_size_gaps", fresh=True)
+    compared = sizes.compared_products(_sized(spark, source_dir), load_inputs(spark, source_dir).dictionaries)
+    compared.write.mode("overwrite").parquet(f"{target}/products")
+    stored = spark.read.parquet(f"{target}/products")
+    sizes.surcharging_brands(stored).write.mode("overwrite").parquet(f"{target}/brands")
+    return stored.filter("gap_listings > 0")

@@ -91,6 +91,9 @@ BRAND_ALIASES = {"MAISON AURELLE": "Maison Aurelle"}
 # Brand added by default when the dictionary is extended: frequent in portal A, not mapped yet.
 NEW_BRAND_ENTRY = ("Fentor Milano", "Fentor Milano", "Fentor Milano")
 
+# Files withdrawn by default: the feed, and the pattern of the file names of one worker's crawl day.
+FAULTY_FILES = ("portal_b", "%/dt=2026-03-10/%-2.json")
+
 # Prototype subset used for quick experiments.
 PROTOTYPE_BRANDS = ("Maison Aurelle", "MAISON AURELLE", "Tessaline")
 PROTOTYPE_COUNTRIES = ("kw", "ae")

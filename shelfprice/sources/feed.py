@@ -221,11 +221,19 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def land_feed(lines: DataFrame, spec: PortalSpec, path: str, mode: str = "overwrite") -> None:
-    """Parse once and write every line, partitioned by outcome (accepted or rejected)."""
-    parse_feed(lines, spec).withColumn("outcome", outcome()).write.mode(mode).option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("outcome").parquet(path)
+def land_feed(lines: DataFrame, spec: PortalSpec, path: str, batch_id: int | None = None) -> None:
+    """Parse once and write every line, partitioned by outcome (accepted or rejected).
+
+    A batch of a stream is added to what is stored, by crawl day as well; repeating it replaces its own lines.
+    """
+    landed = parse_feed(lines, spec).withColumn("outcome", outcome())
+    if batch_id is None:
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
+        return
+    day = snapshot_day(spec, F.col("crawl_date"))
+    landed.withColumns({"crawl_day": day, "batch_id": F.lit(batch_id)}).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("outcome", "crawl_day", "batch_id").parquet(path)
 
 
 def snapshot_day(spec: PortalSpec, crawl_date: Column) -> Column:
@@ -270,14 +278,6 @@ def day_filter(spec: PortalSpec, day) -> Column:
     return F.col("crawl_date") == F.lit(day)
 
 
-def days_filter(spec: PortalSpec, days) -> Column:
-    """Predicate selecting any of several snapshot dates."""
-    cond = F.lit(False)
-    for day in days:
-        cond = cond | day_filter(spec, day)
-    return cond
-
-
 def map_by_paths(lines: DataFrame, paths: Sequence[str], columns: Sequence[str], body: str = "body") -> DataFrame:
     """Bind JSON fields to text columns through an ordered list of JSON paths.
 

@@ -1,9 +1,9 @@
-"""Stream sources, per-batch parsing and versioned keyed tables."""
+"""Stream sources, per-batch parsing and output by batch."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,10 +25,11 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def run_available(stream: DataFrame, process, checkpoint: str) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
         stream.writeStream.foreachBatch(process)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -36,31 +37,35 @@ def run_available(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def accepted_lines(batch: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Accepted lines of both feeds with their metadata and snapshot day.
+LINE_COLUMNS = ["line_id", "feed", "arrived_at", "crawl_date", "crawl_instant", "country", "portal_itemid", "price", "currency"]
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines of both feeds with ``reason`` and the staging values that streams use.
 
-    Columns: line_id, feed, arrived_at, crawl_date (snapshot day), crawl_instant
-    (timestamp: A's date at midnight UTC, B's milliseconds), country, portal_itemid,
-    price, currency.  The parse is persisted, which also keeps the accept filter from
-    being pushed into the parse; callers unpersist the returned frames.
+    ``crawl_date`` is the snapshot day and ``crawl_instant`` a timestamp: A's date at midnight UTC, B's
+    milliseconds.  Lines with a ``reason`` are rejected and have no values.
     """
-    parts = []
-    persisted = []
+    both = None
     for spec in (PORTAL_A, PORTAL_B):
-        parsed = parse_feed(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(parsed)
         day = snapshot_day(spec, F.col("crawl_date"))
         if spec.date_encoding == "epoch_millis":
             instant = F.timestamp_millis(F.col("crawl_date"))
         else:
             instant = day_start_timestamp(F.col("crawl_date"))
-        parts.append(
-            parsed.filter(F.col("reason").isNull()).select(
-                "line_id", "feed", "arrived_at", day.alias("crawl_date"), instant.alias("crawl_instant"),
-                "country", "portal_itemid", "price", "currency",
-            )
-        )
-    return parts[0].unionByName(parts[1]), persisted
+        own = parse_feed(lines, spec).withColumns({"crawl_instant": instant, "crawl_date": day}).select("reason", *LINE_COLUMNS)
+        both = own if both is None else both.unionByName(own)
+    return both
+
+
+def accepted_lines(batch: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Accepted lines of both feeds, as in :func:`parsed_lines`.
+
+    The parsed columns are persisted, which also keeps the accept filter from being pushed into
+    the parse; callers unpersist the returned frames.
+    """
+    parsed = parsed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    return parsed.filter(F.col("reason").isNull()).select(*LINE_COLUMNS), [parsed]
 
 
 def release(frames: list[DataFrame]) -> None:
@@ -86,41 +91,3 @@ def _only_missing(error: AnalysisException) -> None:
     """Let a table that does not exist yet pass as empty, but no other fault."""
     if error.getCondition() != "PATH_NOT_FOUND":
         raise error
-
-
-class VersionedTable:
-    """A keyed table kept as one snapshot per batch: ``<path>/version=<batch_id>``.
-
-    Upserting batch n reads the newest snapshot older than n, merges the batch into
-    it and writes snapshot n; replaying batch n therefore gives the same snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
-        self.spark = spark
-        self.path = path
-        self.ddl = ddl
-
-    def versions(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self.path).select("version").distinct().collect()
-        except AnalysisException as error:
-            _only_missing(error)
-            return []
-        return sorted(r.version for r in rows)
-
-    def snapshot(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.schema(self.ddl).parquet(f"{self.path}/version={versions[-1]}")
-
-    def write(self, frame: DataFrame, batch_id: int) -> None:
-        frame.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
-
-    def current(self) -> DataFrame:
-        snap = self.snapshot()
-        return snap if snap is not None else self.spark.createDataFrame([], self.ddl)
-
-
-def later(a: Column, b: Column) -> Column:
-    return F.greatest(a, b)

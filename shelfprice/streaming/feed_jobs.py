@@ -6,7 +6,7 @@ three days, i.e. within 48 hours after the end of the crawl day (UTC).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import day_start_timestamp
@@ -15,11 +15,11 @@ from shelfprice.operators.pricing import SUMMARY_DDL, ordered_summary
 from shelfprice.plans.inputs import load_inputs
 from shelfprice.plans.refresh import FACT_TABLES, SUMMARY_TABLE, load_days, stored_summary
 from shelfprice.session import job_dir
-from shelfprice.settings import PORTAL_A, PORTAL_B
-from shelfprice.sources.feed import STAGING_DDL, days_filter, land_feed, snapshot_day, trimmed_body
+from shelfprice.settings import PORTAL_A, PORTAL_B, PortalSpec
+from shelfprice.sources.feed import STAGING_DDL, land_feed, trimmed_body
 from shelfprice.streaming.common import (
-    VersionedTable,
     accepted_lines,
+    parsed_lines,
     read_batches,
     read_feed_stream,
     release,
@@ -51,15 +51,25 @@ LANDED_META = "line_id bigint, feed string, file_name string, line_no int, arriv
 
 
 def _landed_ddl(name: str) -> str:
-    return f"{LANDED_META}, {STAGING_DDL[name]}, batch_id bigint, outcome string"
+    return f"{LANDED_META}, {STAGING_DDL[name]}, outcome string, crawl_day date, batch_id bigint"
+
+
+def staged_lines(spark: SparkSession, store: str, spec: PortalSpec) -> DataFrame:
+    """All lines that an ingest has landed for a portal, with ``outcome``, ``crawl_day`` and ``batch_id``."""
+    return spark.read.schema(_landed_ddl(spec.name)).parquet(f"{store}/staging/{spec.name}")
+
+
+def on_days(column: str, days: set) -> Column:
+    """Whether a column is one of ``days``, which may hold None; reaches the partitions of a table."""
+    return F.col(column).isin([F.lit(day) for day in days if day is not None]) | (F.col(column).isNull() & F.lit(None in days))
 
 
 def incremental_feed_ingest(spark: SparkSession, source_dir: str, target: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stage the raw feed as it streams in and keep facts and summary current.
 
     Per micro-batch: every line is parsed once and landed in its portal's staging
-    area (accepted) or quarantine (rejected) under the batch id; then every crawl
-    day touched by the batch is rebuilt from all staged lines of that day, replacing
+    area (accepted) or quarantine (rejected), by crawl day and batch; then every crawl
+    day touched by the batch is rebuilt from the staged lines of that day alone, replacing
     only that day's partitions of both fact tables and the summary.  Late lines
     simply touch an old day again.  Re-sent lines change nothing, since facts keep
     distinct rows.  Returns the stored summary in key order.
@@ -71,22 +81,18 @@ def incremental_feed_ingest(spark: SparkSession, source_dir: str, target: str |
     spark.createDataFrame([], SUMMARY_DDL).write.mode("ignore").partitionBy("crawl_date").parquet(f"{target}/{SUMMARY_TABLE}")
     specs = (PORTAL_A, PORTAL_B)
 
-    def staged(spec):
-        frame = spark.read.schema(_landed_ddl(spec.name)).parquet(f"{target}/staging/{spec.name}")
-        return frame.filter(F.col("outcome") == "accepted")
+    def staged(spec: PortalSpec) -> DataFrame:
+        return staged_lines(spark, target, spec).filter(F.col("outcome") == "accepted")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for spec in specs:
-            land_feed(batch, spec, f"{target}/staging/{spec.name}/batch_id={batch_id}")
+            land_feed(batch, spec, f"{target}/staging/{spec.name}", batch_id)
         touched = set()
         for spec in specs:
-            days = staged(spec).filter(F.col("batch_id") == batch_id).select(
-                snapshot_day(spec, F.col("crawl_date")).alias("d")
-            ).distinct().collect()
-            touched |= {r.d for r in days}
+            days = staged(spec).filter(F.col("batch_id") == batch_id).select("crawl_day").distinct().collect()
+            touched |= {r.crawl_day for r in days}
         if touched:
-            listings = {spec.name: staged(spec).filter(days_filter(spec, touched)) for spec in specs}
-            load_days(inputs, listings, target)
+            load_days(inputs, {spec.name: staged(spec).filter(on_days("crawl_day", touched)) for spec in specs}, target, days=touched)
 
     run_available(_stream(spark, source_dir, max_files), process, f"{target}/_checkpoint")
     return ordered_summary(stored_summary(spark, target))
@@ -182,28 +188,21 @@ def _newest(frame: DataFrame) -> DataFrame:
 def stream_latest_prices(spark: SparkSession, source_dir: str, target: str | None = None, max_files: int | None = None) -> DataFrame:
     """The most recent crawled price of every product per feed and country, by upsert.
 
-    A late line with an older crawl instant never replaces a newer one, so arrival
-    order does not matter.
+    Spark's state store keeps every product's newest price from batch to batch, and a batch writes only
+    the products it has changed.  A late line with an older crawl instant never replaces a newer
+    one, so neither arrival order nor a repeated batch matters.
     """
     target = _target(spark, "stream_latest_prices", target)
-    table = VersionedTable(spark, f"{target}/current_prices", PRICE_STATE_DDL)
+    changes = f"{target}/changed_prices"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines, persisted = accepted_lines(batch)
-        try:
-            keyed = lines.filter(
-                F.col("crawl_date").isNotNull() & F.col("country").isNotNull()
-                & F.col("portal_itemid").isNotNull() & (F.col("portal_itemid") != "item")
-            )
-            winners = _newest(keyed)
-            previous = table.snapshot(before=batch_id)
-            merged = winners if previous is None else _newest(winners.unionByName(previous))
-            table.write(merged, batch_id)
-        finally:
-            release(persisted)
+        # rejected lines have no product; a filter before the aggregation would parse every line again
+        listed = batch.filter("country is not null and crawl_date is not null and portal_itemid != 'item'")
+        write_batch(listed, changes, batch_id)
 
-    run_available(_stream(spark, source_dir, max_files), process, f"{target}/_checkpoint")
-    return table.current().select(
+    newest = _newest(parsed_lines(_stream(spark, source_dir, max_files)))
+    run_available(newest, process, f"{target}/_checkpoint", mode="update")
+    return _newest(read_batches(spark, changes, PRICE_STATE_DDL)).select(
         "feed", "country", "portal_itemid", "crawl_date", "price", "currency", "line_id", "arrived_at"
     )
 
@@ -211,41 +210,25 @@ def stream_latest_prices(spark: SparkSession, source_dir: str, target: str | Non
 COPIES_DDL = "feed string, body_key string, first_arrived_at timestamp, first_line_id bigint, copies bigint"
 
 
-def _fold_copies(frame: DataFrame) -> DataFrame:
-    folded = frame.groupBy("feed", "body_key").agg(
-        F.min(F.struct("first_arrived_at", "first_line_id")).alias("first"), F.sum("copies").alias("copies")
-    )
-    return folded.select("feed", "body_key", "first.first_arrived_at", "first.first_line_id", F.col("copies").cast("long"))
-
-
 def stream_dedup_lines(spark: SparkSession, source_dir: str, target: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pass each distinct (feed, trimmed body) downstream once and count its copies.
 
-    Bodies are keyed by their SHA-256, so the de-duplication state holds one short key
-    per distinct body.  New bodies of each batch are written to the downstream table
-    when first seen; the copy counts live in a versioned keyed table.
+    Bodies are keyed by their SHA-256, and Spark's state store holds one key per distinct body.  One
+    stream counts the copies and writes the keys that a batch has changed; the other writes each
+    new body to the table ``passed_lines``.
     """
     target = _target(spark, "stream_dedup_lines", target)
-    table = VersionedTable(spark, f"{target}/copies", COPIES_DDL)
-    passed_path = f"{target}/passed_lines"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        body = trimmed_body(F.col("body"))
-        lines = batch.filter(body != "").select(
-            "feed", F.sha2(body, 256).alias("body_key"), "arrived_at", "line_id", body.alias("body")
-        )
-        firsts = lines.groupBy("feed", "body_key").agg(
-            F.min(F.struct("arrived_at", "line_id", "body")).alias("first"), F.count(F.lit(1)).alias("copies")
-        )
-        batch_copies = firsts.select(
-            "feed", "body_key", F.col("first.arrived_at").alias("first_arrived_at"),
-            F.col("first.line_id").alias("first_line_id"), "copies",
-        )
-        previous = table.snapshot(before=batch_id)
-        fresh = firsts if previous is None else firsts.join(previous.select("feed", "body_key"), ["feed", "body_key"], "left_anti")
-        write_batch(fresh.select("feed", F.col("first.line_id").alias("line_id"), F.col("first.body").alias("body")), passed_path, batch_id)
-        merged = batch_copies if previous is None else _fold_copies(batch_copies.unionByName(previous))
-        table.write(merged, batch_id)
-
-    run_available(_stream(spark, source_dir, max_files), process, f"{target}/_checkpoint")
-    return table.current().select("feed", "first_line_id", "first_arrived_at", "copies")
+    changes, passed = f"{target}/changed_copies", f"{target}/passed_lines"
+    body = trimmed_body(F.col("body"))
+    lines = _stream(spark, source_dir, max_files).filter(body != "").select(
+        "feed", F.sha2(body, 256).alias("body_key"), "arrived_at", "line_id", body.alias("body")
+    )
+    copies = lines.groupBy("feed", "body_key").agg(
+        F.min(F.struct("arrived_at", "line_id")).alias("first"), F.count(F.lit(1)).alias("copies")
+    ).select("feed", "body_key", F.col("first.arrived_at").alias("first_arrived_at"), F.col("first.line_id").alias("first_line_id"), "copies")
+    run_available(copies, lambda batch, batch_id: write_batch(batch, changes, batch_id), f"{target}/_copies", mode="update")
+    fresh = lines.dropDuplicates(["feed", "body_key"]).select("feed", "line_id", "body")
+    run_available(fresh, lambda batch, batch_id: write_batch(batch, passed, batch_id), f"{target}/_passed")
+    stored = read_batches(spark, changes, COPIES_DDL)
+    last = F.max_by(F.struct("first_line_id", "first_arrived_at", "copies"), "batch_id")
+    return stored.groupBy("feed", "body_key").agg(last.alias("last")).select("feed", "last.*")

@@ -3,7 +3,9 @@
 import datetime
 import re
 
-from shelfprice.operators import offers
+import pytest
+
+from shelfprice.operators import offers, sizes
 from shelfprice.plans import offers as jobs
 from shelfprice.plans.inputs import load_inputs
 
@@ -52,6 +54,25 @@ def test_names_are_normalised_once(spark, sf001):
     assert len(python) == 1 and "Aggregate [listed_name" in python[0]  # right above the distinct names
 
 
+def test_larger_sizes_that_cost_more(spark, sf001):
+    rows, inputs, brand = prepared(spark, sf001)
+    made = {  # made-up sizes and prices
+        "letters": [("s ", "100"), ("XL", "110"), ("M", "120"), ("m", "90"), ("XXS", None)],
+        "numbers": [("IT 40", "$1,000"), ("it42", "1,500"), ("37.5", "10"), ("38", "10")],
+        "cheaper": [("37.5", "10"), ("38", "9")],
+        "other scales": [("S", "10"), ("40", "20"), ("IT 41", "30"), ("One Size", "40"), ("M", "0")],
+    }
+    template = rows["portal_a"].limit(1).drop("portal_itemid", "sizes")
+    kind = "portal_itemid string, sizes array<struct<size: string, price: string, in_stock: boolean>>"
+    own = spark.createDataFrame([(name, [(*o, True) for o in offered]) for name, offered in made.items()] * 2, kind)
+    listings = {"portal_a": template.crossJoin(own), "portal_b": rows["portal_b"]}
+    compared = sizes.compared_products(listings, inputs.dictionaries)
+    found = {r["product_id"]: (r["compared_listings"], r["gap_listings"], r["max_gap_pct"]) for r in compared.collect()}
+    assert found == {"letters": (1, 1, pytest.approx(100 * 20 / 90)), "numbers": (1, 1, 50.0), "cheaper": (1, 0, -10.0)}
+    assert [tuple(r) for r in sizes.surcharging_brands(compared).collect()] == [("portal_a", brand, 3, 2)]
+    assert jobs.product_size_gaps(spark, sf001).filter("max_gap_pct <= 0").count() == 0
+
+
 def test_jobs_find_products_and_sizes_on_both_portals(spark, sf001):
     overlap = jobs.portal_overlap(spark, sf001).toPandas()
     assert len(overlap) and not overlap.duplicated(offers.PRODUCT_KEYS).any()

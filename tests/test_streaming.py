@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from shelfprice.plans import feed_sql
@@ -55,6 +56,25 @@ def test_ingest_survives_restart_and_batch_sizes(spark, sf01, tmp_path):
     assert_same_rows(final, duck_rows(sf01, feed_sql.ingested_summary_sql()))
 
 
+@pytest.mark.parametrize("name,statement,changes", [
+    ("stream_latest_prices", feed_sql.stream_latest_prices_sql, "changed_prices"),
+    ("stream_dedup_lines", feed_sql.stream_dedup_lines_sql, "changed_copies"),
+])
+def test_state_survives_restarts_and_batches_write_changes_only(spark, sf001, tmp_path, name, statement, changes):
+    _, chunks = _landing(spark, sf001, tmp_path, 3)
+    landing, target = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    job = getattr(feed_jobs, name)
+    for i, chunk in enumerate(chunks):
+        pd.DataFrame([r.asDict() for r in chunk]).astype({"line_no": "int32"}).to_parquet(
+            landing / f"feed_lines.parquet.{i}", coerce_timestamps="us"
+        )
+        found = job(spark, str(landing), target).collect()
+    assert_same_rows(found, duck_rows(sf001, statement()))
+    written = [r["count"] for r in spark.read.parquet(f"{target}/{changes}").groupBy("batch_id").count().collect()]
+    assert len(written) >= 3 and max(written) < len(found)
+
+
 def test_day_count_emitted_once_after_lateness_limit(spark, tmp_path):
     import datetime
 
