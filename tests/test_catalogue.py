@@ -1,6 +1,7 @@
 """Identity components against union-find, the category model against its bar."""
 
 import duckdb
+import numpy as np
 
 from shelfprice.operators import identity
 from shelfprice.plans import catalogue
@@ -83,11 +84,8 @@ def test_classifier_meets_held_out_bar(spark, sf01):
     assert predicted <= trained
 
 
-def test_segments_are_ordered_by_price(spark, sf01):
-    rows = catalogue.brand_price_segments(spark, sf01).collect()
-    assert rows
-    by_rank = {}
-    for r in rows:
-        by_rank.setdefault(r.segment_rank, []).append(r.mean_price_usd)
-    ranks = sorted(by_rank)
-    assert ranks[0] == 1
+def test_segments_rise_in_price(spark, sf01):
+    rows = catalogue.brand_price_segments(spark, sf01).toPandas()
+    centres = np.log(rows["typical_usd"]).groupby(rows["segment_rank"]).mean().sort_index()
+    assert centres.index.tolist() == [1, 2, 3] and centres.is_monotonic_increasing and rows["brand"].is_unique
+    assert {"shoes_typical_usd", "kw_typical_usd", "portal_b_typical_usd"} <= set(rows.columns)
