@@ -32,7 +32,7 @@ from shelfprice.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Memory that a worker process may spend on remembered stretches, and what one takes besides its text.
-CACHE_BYTES = 256 << 20
+CACHE_BYTES = 176 << 20
 _ENTRY_BYTES = 170
 _NO_PAIR = 1 << 62
 
