@@ -25,6 +25,14 @@ from shelfprice.sources.tables import read_feed_lines
 APPENDED_DDL = f"{FACT_DDL}, loaded_on date, exact_price decimal(24,6)"
 
 
+def facts_to_add(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Facts of ``rows`` that are not among the ``stored`` ones, NULLs equal.
+
+    They are merged, as each load would otherwise send its days' stored facts through the driver.
+    """
+    return null_safe_join(rows.select(DISTINCT_KEYS), stored.select(DISTINCT_KEYS).hint("merge"), DISTINCT_KEYS, "left_anti")
+
+
 def append_facts(facts: Mapping[str, DataFrame], target: str, loaded_on: datetime.date, days: set) -> None:
     """Append the facts that the stored tables lack; repeating a load adds nothing.
 
@@ -37,8 +45,7 @@ def append_facts(facts: Mapping[str, DataFrame], target: str, loaded_on: datetim
     for portal, rows in facts.items():
         path = f"{target}/{FACT_TABLES[portal]}"
         stored = read_stored(rows.sparkSession, path, APPENDED_DDL).filter(searched)
-        stored = stored.withColumn("price", F.col("exact_price")).select(DISTINCT_KEYS)
-        fresh = null_safe_join(rows.select(DISTINCT_KEYS), stored, DISTINCT_KEYS, "left_anti").withColumns(
+        fresh = facts_to_add(rows, stored.withColumn("price", F.col("exact_price"))).withColumns(
             {"exact_price": F.col("price"), "price": whole_units(F.col("price")), "loaded_on": F.lit(loaded_on)}
         )
         append_table(with_scrape_id(fresh.hint("rebalance", "crawl_date"), "loaded_on"), path, APPENDED_DDL)

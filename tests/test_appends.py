@@ -1,5 +1,6 @@
 """Appended facts equal one build over all accepted lines, and a repeated load adds nothing."""
 
+from shelfprice.operators.facts import DISTINCT_KEYS
 from shelfprice.plans import appends, feed_sql
 from shelfprice.plans.summary_sql import usd_facts_sql
 from tests.helpers import assert_same_rows, duck_rows
@@ -19,3 +20,11 @@ def test_daily_appends(spark, sf001, scratch):
     appends.append_facts(arrived, scratch, found[0]["loaded_on"], {r["crawl_date"] for r in found})
     spark.catalog.refreshByPath(scratch)
     assert sum(spark.read.parquet(f"{scratch}/{t}").count() for t in appends.FACT_TABLES.values()) == len(found)
+
+
+def test_stored_facts_do_not_pass_through_the_driver(spark):
+    kind = ", ".join(f"{name} string" for name in DISTINCT_KEYS)
+    old, new = (None, *"abcdefghi"[: len(DISTINCT_KEYS) - 1]), (None, *"bbcdefghi"[: len(DISTINCT_KEYS) - 1])
+    added = appends.facts_to_add(spark.createDataFrame([old, new], kind), spark.createDataFrame([old], kind))
+    assert [tuple(r) for r in added.collect()] == [new]
+    assert "Broadcast" not in added._jdf.queryExecution().executedPlan().toString()
