@@ -1,11 +1,11 @@
 """Quality classifier: perplexity under a language model of trusted text.
 
 The model is an interpolated, modified Kneser-Ney model of character n-grams, learned from
-documents that carry a good quality label.  Counts are gathered on each task, summed by
+all documents that carry a good quality label.  Counts are gathered on each task, summed by
 n-gram, and turned into probabilities by joining each n-gram with its context and with
-its shorter suffix.  As n-grams are made of characters and the trusted texts are a sample
-of bounded size, so is the finished table; each task looks its documents' n-grams up in
-a copy of it, and no text is moved.
+its shorter suffix.  As n-grams are made of characters, the finished table grows far slower than
+the text.  Up to ``SHARED_GRAMS`` n-grams, each task looks its documents' n-grams up in a copy of it.
+A larger table stays distributed, and the documents' n-grams are joined with it, to the same figures.
 
 Short texts say little about themselves, so a document's figure is drawn towards its
 language's mean as if by ``PRIOR_CHARS`` further characters.  What counts as too perplexing is
@@ -19,6 +19,7 @@ used as expected; documents are also rejected if it is too low.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,14 +28,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from shelfprice.llm.byte_bpe import portions
 from shelfprice.session import ensure_checkpoint_dir
 from shelfprice.sources.tables import read_table
 
 ORDER = 4
 #: Characters are 16-bit codes in an n-gram; those beyond share the last one.
 CODE_BITS = 16
-#: Trusted documents to learn from at most; those with the lowest hash of their id are taken.
-TRUSTED_DOCUMENTS = 4_000
+#: N-grams of the largest model that every task gets a copy of, at 24 bytes each.
+SHARED_GRAMS = 4_000_000
+#: Characters whose n-grams are counted together.
+COUNTED_CHARS = 1_000_000
 PRIOR_CHARS = 200
 #: How many characters back an n-gram is remembered.
 MEMORY_CHARS = 50
@@ -75,10 +79,11 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [grams(t, order) for t in batch.column("text").to_pylist() if t]
-            if parts:
-                found, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view("i8")), pa.array(n)], ["gram", "n"])
+            for texts in portions(batch.column("text").to_pylist(), COUNTED_CHARS):
+                parts = [grams(t, order) for t in texts if t]
+                if parts:
+                    found, n = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view("i8")), pa.array(n)], ["gram", "n"])
 
     return texts.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -162,14 +167,20 @@ class CharacterModel:
         return at, keys[at] == wanted
 
 
-def train(trusted: DataFrame, order: int = ORDER) -> tuple[CharacterModel, float] | None:
-    """Model of column ``text`` and its mean surprise there; None if there is no text."""
-    counts = count_grams(trusted, order).checkpoint()
-    if counts.isEmpty():
-        return None
-    model = CharacterModel([t.toPandas() for t in kneser_ney(counts, order)])
-    seen = counts.toPandas()
-    return model, float(np.average(model.surprise(seen["gram"].to_numpy("int64").view("u8")), weights=seen["n"]))
+def surprises(found: DataFrame, tables: list[DataFrame], bits: int = CODE_BITS) -> DataFrame:
+    """``found`` with the ``surprise`` of each ``gram``, as :class:`CharacterModel` gives it, by joins."""
+    rows = found.withColumn("surprise", F.lit(bits * float(np.log(2))))
+    for length, (shorter, table) in enumerate(pairwise(tables), 1):
+        seen = table.select(F.col("gram").alias("own"), F.log("p").alias("p"))
+        left = shorter.select(F.col("gram").alias("context"), F.log("rest").alias("rest"))
+        own = F.col("gram") if length == len(tables) - 1 else _last("gram", length, bits)
+        rows = rows.withColumn("own", own).withColumn("context", F.shiftrightunsigned("own", bits))
+        # tables of single characters are small, and their keys too frequent to meet by
+        rows = rows.join(F.broadcast(seen) if length < 2 else seen, "own", "left")
+        rows = rows.join(F.broadcast(left) if length < 3 else left, "context", "left")
+        longer = F.col("surprise") - F.coalesce("rest", F.lit(0.0))
+        rows = rows.select(*found.columns, F.coalesce(-F.col("p"), longer).alias("surprise"))
+    return rows
 
 
 def log_perplexities(text: Column | str, model: CharacterModel, prior: float, order: int = ORDER) -> Column:
@@ -193,24 +204,61 @@ def log_perplexities(text: Column | str, model: CharacterModel, prior: float, or
     return mean_surprise(text)
 
 
+def joined_perplexities(documents: DataFrame, tables: list[DataFrame], prior: float, order: int = ORDER) -> DataFrame:
+    """``documents`` with ``both``, the figures of :func:`log_perplexities`, without a copy of the model in any task."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column("digest").to_pylist(), batch.column("text").to_pylist()):
+                packed = grams(text or "", order)
+                found, own, n = np.unique(packed, return_inverse=True, return_counts=True)
+                fresh = np.bincount(own, ~just_used(packed), len(found)).astype("i8")
+                columns = [pa.array([key] * len(found)), pa.array(found.view("i8")), pa.array(n), pa.array(fresh)]
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "gram", "n", "fresh"])
+
+    keyed = documents.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    texts = keyed.select("digest", "text").dropDuplicates(["digest"])
+    found = texts.mapInArrow(listed, "digest string, gram long, n long, fresh long")
+    figures = (
+        (F.sum(F.col(times) * F.col("surprise")) + PRIOR_CHARS * prior) / (F.sum("n") + PRIOR_CHARS) for times in ("n", "fresh")
+    )
+    known = found.join(surprises(found.select("gram").distinct(), tables), "gram")
+    return keyed.join(known.groupBy("digest").agg(F.array(*figures).alias("both")), "digest").drop("digest")
+
+
+def with_perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame | None:
+    """``documents`` with ``both`` figures under a model of the ``text`` of ``trusted``; None if there is none."""
+    counts = count_grams(trusted).checkpoint()
+    size = counts.count()
+    if not size:
+        return None
+    tables = kneser_ney(counts)
+    if size > SHARED_GRAMS:
+        mean = F.sum(F.col("n") * F.col("surprise")) / F.sum("n")
+        return joined_perplexities(documents, tables, surprises(counts, tables).agg(mean).first()[0])
+    model, seen = CharacterModel([t.toPandas() for t in tables]), counts.toPandas()
+    prior = float(np.average(model.surprise(seen["gram"].to_numpy("int64").view("u8")), weights=seen["n"]))
+    return documents.withColumn("both", log_perplexities("text", model, prior))
+
+
 def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexities, their limits and the verdict ``keep`` for every document.
 
     ``log_perplexity`` has an ``upper_limit``; ``remembering``, the one of a reader who remembers what
     the text has just said, has a ``lower_limit``.
-    ``labels`` has ``doc_id`` and ``quality`` (1: trusted).  All trusted documents set the
+    ``labels`` has ``doc_id`` and ``quality`` (1: trusted).  All trusted documents teach the model and set the
     limits; a language with few of them, or none named, takes the limit of all languages.
     Without any trusted text everything is kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     trusted = labels.filter("quality = 1").select("doc_id").distinct()
-    sample = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    trained = train(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi"))
-    if trained is None:
+    texts = documents.select("doc_id", "lang", "text")
+    # merged, as the trusted ids grow with the documents: no task gets a copy of all
+    scored = with_perplexities(texts, texts.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi"))
+    if scored is None:
         none = F.lit(None).cast("double")
         figures = (none.alias(c) for c in ("log_perplexity", "upper_limit", "remembering", "lower_limit"))
         return documents.select("doc_id", "lang", *figures, F.lit(True).alias("keep"))
-    scored = documents.select("doc_id", "lang", log_perplexities("text", *trained).alias("both"))
     scored = scored.select("doc_id", "lang", *(F.col("both")[i].alias(c) for i, c in enumerate(("log_perplexity", "remembering"))))
     scored = scored.checkpoint()
     low, middle, high = QUANTILES

@@ -219,6 +219,28 @@ def test_a_word_said_over_and_over_is_rejected(spark):
     assert {r["doc_id"] for r in quality.classify(documents, labels).collect() if not r["keep"]} == {200, 201}
 
 
+def test_the_model_learns_from_every_trusted_text(spark):
+    rows = [(i, chr(0x4E00 + i) * 30, "xx") for i in range(4400)]  # texts without a common character
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = documents.select("doc_id", F.lit(1).alias("quality"))
+    found = quality.classify(documents, labels).agg(F.min("log_perplexity"), F.max("log_perplexity"), F.count("*")).first()
+    assert found[0] == pytest.approx(found[1], abs=1e-9) and found[2] == len(rows)
+
+
+def test_a_distributed_model_gives_the_same_figures(spark, monkeypatch):
+    rows = [(i, prose(30), "xx") for i in range(40)] + [(50, "qq#\u4e00" * 30, None), (50, None, "xx"), (None, "", "yy")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+
+    def figures():
+        found = quality.classify(documents, labels).select("log_perplexity", "remembering", "upper_limit", "lower_limit").collect()
+        return np.array(sorted(map(tuple, found)))
+
+    shared = figures()
+    monkeypatch.setattr(quality, "SHARED_GRAMS", 0)
+    assert shared.shape == (len(rows), 4) and np.allclose(figures(), shared, atol=1e-9)
+
+
 def test_packing_is_whole_and_tight(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
