@@ -32,7 +32,7 @@ from shelfprice.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Memory that a worker process may spend on remembered stretches, and what one takes besides its text.
-CACHE_BYTES = 176 << 20
+CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 170
 _NO_PAIR = 1 << 62
 
@@ -158,22 +158,30 @@ def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, pairs: PairRanks) ->
 
 
 class StretchCache(dict):
-    """Packed ids by stretch of text; encodes missing ones together, and starts anew when full."""
+    """Packed ids by stretch of text; encodes missing ones together.
+
+    When half full it starts anew, and what it held until then stays at hand until the next time.  So stretches
+    that keep occurring are never encoded again, and rare ones are soon forgotten.
+    """
 
     def __init__(self, encode_all, limit: int = CACHE_BYTES):
         super().__init__()
         self.encode_all, self.limit, self.size = encode_all, limit, 0
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as stretches."""
         wanted = set().union(*texts)
-        if self.size > self.limit:
+        if 2 * self.size > self.limit:
+            self.before = self.copy()
             self.clear()
             self.size = 0
         missing = [s for s in wanted if s not in self]
-        found = self.encode_all(missing)
-        self.update(zip(missing, found))
-        self.size += _ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, found))
+        new = [s for s in missing if s not in self.before]
+        found = dict(zip(new, self.encode_all(new)))
+        found.update((s, self.before[s]) for s in missing if s in self.before)
+        self.update(found)
+        self.size += _ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
         return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
 
 

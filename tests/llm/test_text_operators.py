@@ -81,6 +81,14 @@ def test_full_caches_start_anew():
     assert len(cache) < 10
 
 
+def test_stretches_that_keep_occurring_are_encoded_once():
+    encoded = []
+    cache = byte_bpe.StretchCache(lambda stretches: encoded.extend(stretches) or [s.encode() for s in stretches], limit=1000)
+    for i in range(50):
+        cache.encode([[f"{i}", "same"]])
+    assert encoded.count("same") == 1 and len(cache) + len(cache.before) < 10
+
+
 def test_scalar_and_joint_merges_agree():
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     codec = byte_bpe.codec(path)
