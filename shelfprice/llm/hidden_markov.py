@@ -15,7 +15,7 @@ ending.  Within a class a word's share is that of its count.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +32,12 @@ STATES = 8
 #: Passes of Baum-Welch, each over all training texts.
 PASSES = 12
 BLOCK_BYTES = 8_000_000
+#: Words of the texts that a task looks at together.
+WORDS_AT_ONCE = 500_000
 #: Parts in which tasks send their sums.
 SLICES = 16
+#: Partitions of encoded texts that a task of a pass takes, if that leaves a task for every core.
+PARTS_AT_ONCE = 8
 FREQUENT = 50
 FREQUENT_CLASSES = 1 << 15
 ENDING_CLASSES = 1 << 12
@@ -153,6 +157,19 @@ def _summed(frame: DataFrame, function, size: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["amounts"]) for r in rows]) if rows else np.zeros(size)
 
 
+def portions(classes: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``WORDS_AT_ONCE`` words."""
+    some, size = [], 0
+    for text in classes:
+        some.append(text)
+        size += len(text) // 2
+        if size >= WORDS_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 @dataclass
 class Model:
     start: np.ndarray  # by state
@@ -233,7 +250,9 @@ def train(texts: DataFrame, share: np.ndarray) -> Model:
     tilt[UNSEEN] = share[UNSEEN]
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), tilt / tilt.sum(axis=0))
     for _ in range(PASSES):
-        counts = _summed(texts.select("classes"), lambda b, m=model: m.expected_counts(list(b["classes"])), COUNTS)
+        counts = _summed(
+            texts.select("classes"), lambda b, m=model: sum(map(m.expected_counts, portions(b["classes"]))), COUNTS
+        )
         if not counts.any():
             break  # no training texts
         model = Model.from_counts(counts, share)
@@ -252,8 +271,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(int(size) // BLOCK_BYTES + 1))
     blocks = documents.select("doc_id", "text", "held_out", block.alias("block")).repartition("block")
     encoded = encode_texts(blocks, count_words(blocks)).checkpoint()
+    # a task's sums are as large for few texts as for many, so few tasks add up much
+    tasks = max(spark.sparkContext.defaultParallelism, encoded.rdd.getNumPartitions() // PARTS_AT_ONCE)
+    together = encoded.coalesce(tasks)
     known = _summed(
-        encoded.filter("known is not null").select("known"),
+        together.filter("known is not null").select("known"),
         lambda b: sum(np.frombuffer(k, "<f8") for k in b["known"]) if len(b) else 0.0,
         CLASSES + 3,
     )
@@ -262,7 +284,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     unseen = (once + 0.5) / (tokens + 1)
     share = mass / max(mass.sum(), 1) * (1 - unseen)
     share[UNSEEN] = unseen
-    model = train(encoded.filter("not held_out"), share)
+    model = train(together.filter("not held_out"), share)
     with np.errstate(divide="ignore"):
         log_mass = np.where(mass > 0, np.log10(mass), 0.0)
     log_mass[UNSEEN] = np.log10(0.5)
@@ -272,9 +294,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
         own, log_mass = shared.value
         for frame in frames:
             if len(frame):
-                classes = list(frame["classes"])
-                within = frame["log_counts"] - [log_mass[np.frombuffer(c, "<u2")].sum() for c in classes]
-                yield frame.drop(columns="classes").assign(score=own.log_likelihood(classes) / np.log(10) + within)
+                within = frame["log_counts"] - [log_mass[np.frombuffer(c, "<u2")].sum() for c in frame["classes"]]
+                likely = np.concatenate([own.log_likelihood(some) for some in portions(frame["classes"])])
+                yield frame.drop(columns="classes").assign(score=likely / np.log(10) + within)
 
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "log_counts"]
     result = encoded.select(*columns, "classes").mapInPandas(

@@ -153,6 +153,28 @@ def test_similar_lines_keep_the_first(documents, spark):
     assert line_dedup.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_passes_over_many_partitions_send_few_sums(spark, monkeypatch):
+    summed, partitions = hidden_markov._summed, []
+
+    def counted(frame, *rest):
+        partitions.append(frame.rdd.getNumPartitions())
+        return summed(frame, *rest)
+
+    monkeypatch.setattr(hidden_markov, "_summed", counted)
+    monkeypatch.setattr(hidden_markov, "PASSES", 1)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    frame = spark.createDataFrame([(i, prose(20), i % 5 == 1) for i in range(50)], "doc_id long, text string, held_out boolean")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert hidden_markov.score_texts(frame).count() == 50
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(partitions) <= max(5, spark.sparkContext.defaultParallelism)
+
+
 def test_markov_model_beats_word_counts_on_held_out_texts(spark):
     topics = [WORDS[:40], WORDS[40:80]]
     rows = [(i, " ".join(DRAW.choices(topics[i % 2], k=DRAW.randrange(150)))) for i in range(300)] + [(300, None)]
