@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfprice.llm.byte_bpe import portions
-from shelfprice.llm.frames import group_bounds, stored, whole_groups
+from shelfprice.llm.frames import group_bounds, likely_in, stored, whole_groups
 from shelfprice.llm.repeated_text import rolling_hashes
 from shelfprice.operators.components import connected_components
 from shelfprice.session import ensure_checkpoint_dir, job_dir
@@ -149,14 +149,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     banded = stored(banded, f"{folder}/shared_bands")
     # bands with the same members would repeat the same comparisons
     bands = banded.groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
-    wanted = banded.join(bands, "band", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("line", "band")).alias("wanted")
-    )
-    wanted = stored(wanted, f"{folder}/wanted_lines")
-    split = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
-    meeting = split.select("doc_id", "lines", F.explode("wanted").alias("own")).select(
-        "doc_id", "own.line", "own.band", F.element_at("lines", F.col("own.line") + 1).alias("line_text")
-    )
+    wanted = stored(banded.join(bands, "band", "left_semi").select("doc_id", "line", "band"), f"{folder}/wanted_lines")
+    split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
+    meeting = likely_in(split, wanted, ["doc_id", "line"]).join(wanted.hint("merge"), ["doc_id", "line"])
     links = meeting.repartition("band").sortWithinPartitions("band", "doc_id", "line").mapInPandas(
         _linked, "doc_a long, line_a int, doc_b long, line_b int"
     )
@@ -189,7 +184,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
             rows.append(text)
         return pa.array(rows, pa.string())
 
-    joined = documents.join(removed, "doc_id", "left")
+    # only documents that lose lines have to move
+    changed = likely_in(documents, removed, ["doc_id"]).join(removed.hint("merge"), "doc_id", "left")
+    same = likely_in(documents, removed, ["doc_id"], "left_anti")
+    joined = changed.unionByName(same.withColumn("removed_lines", F.lit(None).cast("array<int>")))
     return joined.withColumn("text", kept("text", "removed_lines")).withColumn(
         "removed_lines", F.coalesce(F.array_sort("removed_lines"), F.array().cast("array<int>"))
     )

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from shelfprice.llm import (
     byte_bpe, hidden_markov, line_dedup, multiset_hash, packing, quality, repeated_text, simhash, vector_search,
 )
+from shelfprice.llm.frames import likely_in
 
 DRAW = random.Random(4)
 WORDS = ["".join(DRAW.choices("abcdeé", k=DRAW.randrange(1, 9))) for _ in range(300)]
@@ -153,6 +154,15 @@ def test_similar_lines_keep_the_first(documents, spark):
     assert line_dedup.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_rows_that_may_be_wanted_are_found_where_they_lie(spark):
+    frame = spark.createDataFrame([(i, i % 7) for i in range(3000)] + [(None, 1)], "doc_id long, line int")
+    wanted = frame.filter("doc_id % 10 = 3")
+    near = {tuple(r) for r in likely_in(frame, wanted, ["doc_id", "line"]).collect()}
+    rest = {tuple(r) for r in likely_in(frame, wanted, ["doc_id", "line"], "left_anti").collect()}
+    assert {tuple(r) for r in wanted.collect()} <= near and len(near) < 310
+    assert not near & rest and len(near) + len(rest) == 3001
+
+
 def test_passes_over_many_partitions_send_few_sums(spark, monkeypatch):
     summed, partitions = hidden_markov._summed, []
 
