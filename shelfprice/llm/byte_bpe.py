@@ -17,7 +17,7 @@ import functools
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -171,7 +171,11 @@ class StretchCache(dict):
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as stretches."""
-        wanted = set().union(*texts)
+        self.learn(set().union(*texts))
+        return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
+
+    def learn(self, wanted: Iterable[str]) -> None:
+        """Hold the ids of all ``wanted`` stretches, which differ, until the next call."""
         if 2 * self.size > self.limit:
             self.before = self.copy()
             self.clear()
@@ -182,7 +186,6 @@ class StretchCache(dict):
         found.update((s, self.before[s]) for s in missing if s in self.before)
         self.update(found)
         self.size += _ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
-        return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
 
 
 def portions(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,20 +39,41 @@ PIECES_AT_ONCE = 100_000
 BRANCHES = 2_000
 #: New words that are encoded in one call; each call has a fixed cost.
 WORDS_AT_ONCE = 500
+#: Memory that a worker process may spend on remembered pieces, and as much on uncommon words.
+CACHE_BYTES = 32 << 20
+#: Characters of texts that are encoded together; the more there are, the fewer words are new to them.
+CHARS_AT_ONCE = 4_000_000
+#: Special tokens, and characters other than ASCII, Latin letters and punctuation that no normal form changes.
+_UNCOMMON = "<\\||[^ -~\xa1\xab\xbb\xbf-\xd6\xd8-\xf6\xf8-\u017f\u2010-\u2027]"
+#: How the vocabulary splits lower-case words of common characters; words are lines.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xc0-\u017f]+|[0-9]|\n|[^\sa-z0-9\xc0-\u017f]+")
 
 
-@functools.lru_cache(maxsize=2)
-def _word_ids(path: str) -> StretchCache:
-    """Packed ids by word; the vocabulary drops white space, so words are independent."""
-    from tokenizers import Tokenizer
+class Vocabulary:
+    """Encodes texts word by word, as the vocabulary drops the white space between them.
 
-    tokenizer = Tokenizer.from_file(path)
+    Words differ far more than the pieces they consist of, so the ids of pieces are remembered.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.pieces = StretchCache(self._merge_all, CACHE_BYTES)
+        self.uncommon = StretchCache(self._encode_all, CACHE_BYTES)
+
+    def _merge_all(self, pieces: list[str]) -> list[bytes]:
+        merge, letters = self.tokenizer.model.tokenize, self.byte_letters
+        return [
+            array("I", [token.id for token in merge(p if p.isascii() else letters(p)[0][0])]).tobytes() for p in pieces
+        ]
 
-    def encode_all(words: list[str]) -> list[bytes]:
+    def _encode_all(self, words: list[str]) -> list[bytes]:
         packed = []
         for first in range(0, len(words), WORDS_AT_ONCE):
             some = words[first : first + WORDS_AT_ONCE]
-            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             at = np.fromiter((o[0] for o in encoding.offsets), "i8", len(encoding))
             ends = np.searchsorted(at, starts).tolist()
@@ -57,7 +81,43 @@ def _word_ids(path: str) -> StretchCache:
             packed += [ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
         return packed
 
-    return StretchCache(encode_all)
+    def _common(self, words: pa.Array) -> pa.Array:
+        """Packed ids of words without uncommon characters."""
+        lines = "".join(f"{w}\n" for w in _strings(words)).lower()
+        pieces = pa.array(_PIECES.findall(lines), pa.string())
+        _, ends, packed = _looked_up(self.pieces, pieces).buffers()
+        last = np.flatnonzero(pc.equal(pieces, "\n").to_numpy(zero_copy_only=False))  # has no ids
+        ends = np.frombuffer(ends, "i8")[np.r_[0, last + 1]]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), packed])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        uncommon = pc.match_substring_regex(words.dictionary, _UNCOMMON)
+        ids = [
+            self._common(words.dictionary.filter(pc.invert(uncommon))),
+            _looked_up(self.uncommon, words.dictionary.filter(uncommon)),
+        ]
+        place = np.argsort(np.argsort(uncommon.to_numpy(zero_copy_only=False), kind="stable"))
+        _, ends, packed = pa.concat_arrays(ids).take(pa.array(place[words.indices.to_numpy()])).buffers()
+        bounds = np.frombuffer(ends, "i8")[split.offsets.to_numpy()].tolist()
+        return [packed[a:b].to_pybytes() for a, b in zip(bounds, bounds[1:])]
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _looked_up(known: StretchCache, texts: pa.Array) -> pa.Array:
+    """Packed ids of each of ``texts``, each different one looked up once."""
+    texts = texts.dictionary_encode()
+    distinct = _strings(texts.dictionary)
+    known.learn(distinct)
+    return pa.array([known[x] for x in distinct], pa.large_binary()).take(texts.indices)
+
+
+_vocabulary = functools.lru_cache(maxsize=2)(Vocabulary)
 
 
 def tokenize(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -> DataFrame:
@@ -68,19 +128,15 @@ def tokenize(documents: DataFrame, vocabulary_path: str, end_id: int = END_ID) -
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return id_lists([ids for some in portions(texts.to_pylist()) for ids in _encode(some, vocabulary_path, end_id)])
+        parts = portions(texts.to_pylist(), CHARS_AT_ONCE)
+        return id_lists([ids for some in parts for ids in _encode(some, vocabulary_path, end_id)])
 
     return documents.withColumn("ids", ids("text"))
 
 
 def _encode(texts: list[str], vocabulary_path: str, end_id: int) -> list[bytes]:
     end = np.array([end_id], "<u4").tobytes()
-    return [ids + end for ids in _word_ids(vocabulary_path).encode([_words(t) for t in texts])]
-
-
-def _words(text: str) -> list[str]:
-    """What white space separates; str.split() also splits at four control characters."""
-    return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+    return [ids + end for ids in _vocabulary(vocabulary_path).encode(texts)]
 
 
 def cut(tokenized: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -105,7 +161,7 @@ def measured_pieces(
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
     def measured(texts: pa.Array) -> pa.Array:
         sizes, starts, lengths, checksums = [], [], [], []
-        for some in portions(texts.to_pylist()):
+        for some in portions(texts.to_pylist(), CHARS_AT_ONCE):
             for ids in _encode(some, vocabulary_path, end_id):
                 own = range(0, len(ids), 4 * size)
                 sizes.append(len(own))

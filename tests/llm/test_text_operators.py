@@ -317,6 +317,18 @@ def assert_without_repeats(rows, texts):
         assert len(row["removed"]) == (np.diff(np.r_[0, gone.astype(int)]) == 1).sum()
 
 
+def test_pieces_of_new_words_are_encoded_once():
+    vocabulary = packing.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE))
+    merge, merged = vocabulary.pieces.encode_all, []
+    vocabulary.pieces.encode_all = lambda pieces: merged.extend(pieces) or merge(pieces)
+    # made up for the test: elisions, a special token, characters that change with case or normal form
+    texts = ["zorvel brinté", "Zorvel, (BRINTÉ)! zorvel's", "l'été n\u2019est 12½ <|endoftext|>x İ e\u0301 Å σς 日本\x1cz\xa0y", ""]
+    for text in texts:
+        expected = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(vocabulary.encode([text])[0], "<u4").tolist() == expected
+    assert merged.count("zorvel") == merged.count("brinté") == 1
+
+
 def test_repeated_passages(documents, texts):
     assert_without_repeats(repeated_text.without_repeats(documents).collect(), texts)
 
