@@ -194,12 +194,18 @@ class Model:
         order = np.argsort(-spans, kind="stable")
         codes = [codes[i] for i in order]
         spans = spans[order]
-        sizes = np.concatenate([np.minimum(SPAN, len(c) - np.arange(0, len(c), SPAN)) for c in codes])
-        flat = np.concatenate(codes)
-        starts = np.cumsum(sizes) - sizes
+        first = np.cumsum(spans) - spans
+        # short spans are filled up with a class that every state draws for certain
+        drawn = np.full((spans.sum(), SPAN), CLASSES, "i8")
+        flat = drawn.reshape(-1)
+        for start, own in zip((first * SPAN).tolist(), codes):
+            flat[start : start + len(own)] = own
         with np.errstate(divide="ignore"):
-            logs = np.log(self.draw)
-        return order, spans, np.cumsum(spans) - spans, flat, sizes, np.add.reduceat(logs[flat], starts, axis=0)
+            logs = np.log(np.concatenate([self.draw, np.ones((1, STATES))]))
+        seen = logs.take(drawn[:, 0], axis=0)
+        for place in range(1, SPAN):
+            seen += logs.take(drawn[:, place], axis=0)
+        return order, spans, first, drawn, seen
 
     def _forward(self, spans, first, seen):
         """Scaled forward probabilities of every span, and the log-likelihood of every text."""
@@ -215,14 +221,14 @@ class Model:
 
     def log_likelihood(self, classes: list[bytes]) -> np.ndarray:
         """Natural log-probability of each text's word classes."""
-        order, spans, first, _, _, seen = self._spans(classes)
+        order, spans, first, _, seen = self._spans(classes)
         result = np.empty(len(order))
         result[order] = self._forward(spans, first, seen)[3]
         return result
 
     def expected_counts(self, classes: list[bytes]) -> np.ndarray:
         """Expected starts, steps and draws of the texts, given this model."""
-        _, spans, first, flat, sizes, seen = self._spans(classes)
+        _, spans, first, drawn, seen = self._spans(classes)
         seen, forward, scale, _ = self._forward(spans, first, seen)
         backward = np.ones_like(forward)
         follow = np.zeros((STATES, STATES))
@@ -232,8 +238,8 @@ class Model:
             follow += forward[at - 1].T @ ahead
             backward[at - 1] = ahead @ self.follow.T
         posterior = forward * backward
-        by_word = np.repeat(posterior, sizes, axis=0)
-        draws = np.stack([np.bincount(flat, by_word[:, s], CLASSES) for s in range(STATES)], axis=1)
+        by_word = np.repeat(posterior.T, SPAN, axis=1)
+        draws = np.stack([np.bincount(drawn.reshape(-1), own, CLASSES + 1)[:CLASSES] for own in by_word], axis=1)
         return np.concatenate([posterior[first].sum(axis=0), (follow * self.follow).ravel(), draws.ravel()])
 
 

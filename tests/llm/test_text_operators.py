@@ -229,6 +229,16 @@ def test_recursions_sum_over_all_paths():
     assert model.expected_counts([packed]) == pytest.approx(expected)
 
 
+def test_texts_of_all_lengths_count_as_if_alone():
+    draw = np.random.default_rng(3)
+    share = np.full(hidden_markov.CLASSES, 1 / hidden_markov.CLASSES)
+    model = hidden_markov.Model.from_counts(draw.random(hidden_markov.COUNTS), share)
+    texts = [draw.integers(0, hidden_markov.CLASSES, n).astype("<u2").tobytes() for n in (1, 15, 16, 17, 50, 3)]
+    alone = sum(model.expected_counts([text]) for text in texts)
+    assert model.expected_counts(texts) == pytest.approx(alone)
+    assert alone[-hidden_markov.CLASSES * hidden_markov.STATES :].sum() == pytest.approx(102)
+
+
 def test_kneser_ney_probabilities_add_up(spark):
     texts = [(i, prose(80)) for i in range(30)]
     counts = quality.count_grams(spark.createDataFrame(texts, "doc_id long, text string"))
