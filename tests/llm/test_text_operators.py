@@ -339,6 +339,25 @@ def test_pieces_of_new_words_are_encoded_once():
     assert merged.count("zorvel") == merged.count("brinté") == 1
 
 
+def test_texts_without_repeats_stay_where_they_are(spark, tmp_path):
+    texts = [(i, " ".join(f"{i}w{n}" for n in range(200))) for i in range(40)]
+    frame = spark.createDataFrame([*texts, (40, texts[0][1])], "doc_id long, text string").repartition(8, "doc_id")
+    frame.withColumn("part", F.spark_partition_id()).write.parquet(str(tmp_path / "texts"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # a partition for every file
+    try:
+        found = repeated_text.without_repeats(spark.read.parquet(str(tmp_path / "texts")))
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert {r["doc_id"] for r in rows if r["removed"]} == {0, 40} and len(rows) == 41
+    parts = {(r["task"], r["part"]) for r in rows if not r["removed"]}
+    assert len(parts) == len({part for _, part in parts})
+
+
 def test_repeated_passages(documents, texts):
     assert_without_repeats(repeated_text.without_repeats(documents).collect(), texts)
 
